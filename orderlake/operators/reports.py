@@ -261,14 +261,13 @@ def sales_by_product(orders: DataFrame, items: DataFrame, products: DataFrame) -
 
 
 def split_payment_orders(bronze_payments: DataFrame, kept: DataFrame) -> DataFrame:
-    """Orders with more than one payment id: sum of each payment's newest amount vs kept.
-
-    ``kept`` is Silver payments (one per order). Each payment id's newest version is
-    taken first, then payments are summed per order.
-    """
-    newest = latest_per_key(bronze_payments, ["payment_id"]).select("payment_id", "order_id", "amount")
+    """Orders named by more than one payment id: the sum of each payment's newest amount
+    against the amount Silver keeps for the order (``kept`` is Silver payments)."""
+    newest = latest_per_key(bronze_payments, ["payment_id"]).select("payment_id", "amount")
+    pairs = bronze_payments.select("order_id", "payment_id").distinct()
     per_order = (
-        newest.groupBy("order_id")
+        pairs.join(newest, "payment_id")
+        .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("payments"),
             F.sum("amount").cast(REVENUE).alias("all_payments_amount"),
