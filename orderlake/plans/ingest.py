@@ -335,13 +335,15 @@ def replay_incremental(
         )
     )
     base_seq = reserve_commit_seqs(runs + 1)
-    per_run.select(
-        F.lit(obj.object_name).alias("object_name"),
-        F.col("run_as_of").alias("last_watermark"),
-        F.lit("SUCCESS").alias("last_run_status"),
-        F.lit(run_id).alias("last_run_id"),
-        (F.lit(base_seq) + F.col("run")).cast("long").alias("commit_seq"),
-    ).write.mode("append").parquet(ingestion.control.watermark_path)
+    ingestion.control.append_watermark_rows(
+        per_run.select(
+            F.lit(obj.object_name).alias("object_name"),
+            F.col("run_as_of").alias("last_watermark"),
+            F.lit("SUCCESS").alias("last_run_status"),
+            F.lit(run_id).alias("last_run_id"),
+            (F.lit(base_seq) + F.col("run")).cast("long").alias("commit_seq"),
+        )
+    )
     return ingestion.control.audit_log().where(F.col("pipeline_run_id") == run_id).select(
         F.col("watermark_to").alias("run_as_of"),
         "watermark_from",

@@ -62,7 +62,10 @@ class ControlTables:
         self.root = root.rstrip("/")
         self.watermark_path = f"{self.root}/control/watermark_control"
         self.audit_path = f"{self.root}/control/load_audit"
-        self._audit_lock = threading.Lock()
+        # Appends to one folder must not overlap: two jobs committing into the same
+        # output path share its temporary folder, and one job's cleanup removes the
+        # other's files. Loads run in parallel threads, so control writes take turns.
+        self._lock = threading.RLock()
 
     # -- watermarks -------------------------------------------------------------------
     def seed_watermarks(self, marks: DataFrame) -> None:
@@ -71,7 +74,12 @@ class ControlTables:
             *[F.col(f.name).cast(f.dataType) for f in WATERMARK_SCHEMA.fields],
             F.lit(_next_seq()).cast("long").alias("commit_seq"),
         )
-        rows.write.mode("append").parquet(self.watermark_path)
+        self.append_watermark_rows(rows)
+
+    def append_watermark_rows(self, rows: DataFrame) -> None:
+        """Appends commits (``WATERMARK_LOG_SCHEMA`` rows) to the watermark log."""
+        with self._lock:
+            rows.write.mode("append").parquet(self.watermark_path)
 
     def _watermark_log(self) -> DataFrame:
         try:
@@ -102,13 +110,12 @@ class ControlTables:
         keep_run_id: bool = True,
     ) -> None:
         """Stores the captured upper bound ``hi`` (never a fresh clock reading)."""
-        previous = self.watermark_row(object_name)
-        if keep_run_id and previous is not None:
-            run_id = previous["last_run_id"]
-        row = [(object_name, hi, status, run_id, _next_seq())]
-        self.spark.createDataFrame(row, WATERMARK_LOG_SCHEMA).write.mode("append").parquet(
-            self.watermark_path
-        )
+        with self._lock:
+            previous = self.watermark_row(object_name)
+            if keep_run_id and previous is not None:
+                run_id = previous["last_run_id"]
+            row = [(object_name, hi, status, run_id, _next_seq())]
+            self.append_watermark_rows(self.spark.createDataFrame(row, WATERMARK_LOG_SCHEMA))
 
     # -- audit --------------------------------------------------------------------------
     def audit_log(self) -> DataFrame:
@@ -119,7 +126,7 @@ class ControlTables:
 
     def append_audit(self, **values) -> int:
         """Appends one audit row and returns its ``audit_id`` (next after the largest)."""
-        with self._audit_lock:
+        with self._lock:
             top = self.audit_log().agg(F.max("audit_id")).first()[0]
             audit_id = int(top or 0) + 1
             row = {f.name: values.get(f.name) for f in AUDIT_SCHEMA.fields}
@@ -134,7 +141,7 @@ class ControlTables:
 
         ``rows`` must carry an ``audit_seq`` column giving their order; it is dropped.
         """
-        with self._audit_lock:
+        with self._lock:
             top = int(self.audit_log().agg(F.max("audit_id")).first()[0] or 0)
             numbered = rows.withColumn(
                 "audit_id", (F.lit(top) + F.col("audit_seq")).cast("long")
