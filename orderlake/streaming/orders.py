@@ -20,6 +20,8 @@ and fails the query, naming the column, when one was renamed or retyped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,28 +37,49 @@ ORDERS_SCHEMA = SOURCE_SCHEMAS["orders"]
 STATUS_COUNTS_SCHEMA = "status string, orders bigint"
 
 
-def read_order_changes(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of order change files with the declared schema, oldest first."""
-    reader = spark.readStream.schema(ORDERS_SCHEMA).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+SOURCE_FILE = "_source_file"
+DEFAULT_FILES_PER_TRIGGER = 100
 
 
-def check_batch_schema(batch: DataFrame) -> None:
-    """Fails when an arrived file lacks a declared column or holds it with another type.
+def read_order_changes(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Streaming read of order change files with the declared schema, oldest first.
 
-    The streaming reader applies the declared schema and would return NULLs for a
-    renamed column; the files' own footers tell the truth.
+    Each row carries the path of the file it came from, so every micro-batch can check
+    its files' own schemas; ``max_files_per_trigger`` bounds how many files that is.
     """
-    files = batch.inputFiles()
-    if not files:
-        return
-    actual = batch.sparkSession.read.parquet(*files).schema
-    missing, mistyped = schema_problems(actual, ORDERS_SCHEMA)
+    return (
+        spark.readStream.schema(ORDERS_SCHEMA)
+        .option("latestFirst", "false")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
+        .parquet(landing_dir)
+        .select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+    )
+
+
+def _file_problem(spark: SparkSession, path: str) -> str | None:
+    missing, mistyped = schema_problems(spark.read.parquet(path).schema, ORDERS_SCHEMA)
     if missing or mistyped:
-        column = (missing or mistyped)[0]
-        raise SchemaMismatchError(f"order change files: column '{column}' is missing or mistyped")
+        return f"{path}: column '{(missing or mistyped)[0]}' is missing or mistyped"
+    return None
+
+
+def check_batch_schema(batch: DataFrame) -> DataFrame:
+    """Fails when an arrived file lacks a declared column or holds it with another type;
+    returns the batch without the file column.
+
+    The streaming reader applies the declared schema and would return NULLs for a
+    renamed column, so each file's own footer is read instead (only footers, and at
+    most one trigger's worth of files, reach the driver).
+    """
+    spark = batch.sparkSession
+    files = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
+    with ThreadPoolExecutor(max_workers=min(16, max(1, len(files)))) as pool:
+        problems = [p for p in pool.map(lambda f: _file_problem(spark, f), files) if p]
+    if problems:
+        raise SchemaMismatchError(f"order change files: {problems[0]}")
+    return batch.drop(SOURCE_FILE)
 
 
 def _version(root: str, batch_id: int) -> str:
@@ -78,7 +101,7 @@ def land_orders(
     """Lands every micro-batch of order changes under ``bronze_dir/stream_batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        check_batch_schema(batch)
+        batch = check_batch_schema(batch)
         batch.write.mode("overwrite").parquet(f"{bronze_dir.rstrip('/')}/stream_batch={batch_id:012d}")
 
     writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
@@ -133,7 +156,7 @@ def upsert_silver_orders(
     spark = changes.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        check_batch_schema(batch)
+        batch = check_batch_schema(batch)
         state = _read_version(spark, state_root, batch_id - 1, ORDERS_SCHEMA)
         new_state, moves = merge_latest(state, batch.select(*ORDERS_SCHEMA.fieldNames()))
         if counts_root is not None:
