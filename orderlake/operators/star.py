@@ -185,3 +185,99 @@ def join_dimension(
     adaptive execution measures them under the broadcast threshold.
     """
     return fact.join(F.broadcast(dim) if bounded else dim, key, how)
+
+
+def coalesced_daily_changes(
+    bronze_orders: DataFrame,
+    bronze_payments: DataFrame,
+    first_day: _dt.datetime,
+    days: int,
+    lookback: _dt.timedelta = _dt.timedelta(days=1),
+    step: _dt.timedelta = _dt.timedelta(days=1),
+) -> DataFrame:
+    """The net merge source of ``days`` scheduled refreshes, as one set of fact rows.
+
+    Refresh ``k`` runs at ``first_day + k * step`` over the rows stamped until then and
+    stages every order whose order or payment has a version within the lookback. Merges
+    compose: after all of them an order's ``amount``, ``order_status`` and
+    ``payment_status`` are those staged on its *last* staged day, while the columns set
+    only on insert (``customer_id``, ``date_key``, ``currency``) are those of its *first*
+    staged day. This computes both days per order from the version timestamps, then the
+    Silver rows as of those days, in one pass; merging the result into the fact equals
+    merging every day's staging in turn, with one rewrite of the fact instead of one per
+    day.
+    """
+    step_us = int(step.total_seconds() * 1_000_000)
+    look_us = int(lookback.total_seconds() * 1_000_000)
+    start = ts_lit(first_day)
+    last_day = first_day + (days - 1) * step
+    upto = ts_lit(last_day)
+    window_from = ts_lit(first_day - lookback)
+
+    orders = bronze_orders.where(F.col("updated_at") <= upto)
+    payments = bronze_payments.where(F.col("updated_at") <= upto)
+    versions = (
+        orders.where(F.col("updated_at") >= window_from)
+        .select("order_id", "updated_at")
+        .unionByName(payments.where(F.col("updated_at") >= window_from).select("order_id", "updated_at"))
+    )
+    keys = versions.select("order_id").distinct()
+    key_orders = orders.join(keys, "order_id", "left_semi")
+    key_payments = payments.join(keys, "order_id", "left_semi")
+
+    def offset(ts):
+        return F.timestamp_diff("MICROSECOND", start, ts)
+
+    born = key_orders.groupBy("order_id").agg(offset(F.min("updated_at")).alias("_born"))
+    v = versions.select("order_id", offset(F.col("updated_at")).alias("_t")).join(born, "order_id")
+    first = F.greatest(
+        F.ceil(F.col("_t") / F.lit(step_us)), F.ceil(F.col("_born") / F.lit(step_us)), F.lit(0)
+    ).cast("long")
+    last = F.least(F.floor((F.col("_t") + F.lit(look_us)) / F.lit(step_us)), F.lit(days - 1)).cast("long")
+    first_ok = (first * step_us <= F.col("_t") + look_us) & (first <= days - 1)
+    last_ok = (last * step_us >= F.col("_t")) & (last * step_us >= F.col("_born")) & (last >= 0)
+    staged_days = (
+        v.groupBy("order_id")
+        .agg(F.min(F.when(first_ok, first)).alias("_first"), F.max(F.when(last_ok, last)).alias("_last"))
+        .where(F.col("_first").isNotNull())
+        .select(
+            "order_id",
+            F.timestamp_add("MICROSECOND", F.col("_first") * step_us, start).alias("_first_at"),
+            F.timestamp_add("MICROSECOND", F.col("_last") * step_us, start).alias("_last_at"),
+        )
+    )
+
+    def as_of(rows: DataFrame, order_cols: list[str], wanted: dict[str, tuple[str, str]]) -> DataFrame:
+        rank = F.struct(*[F.col(c) for c in order_cols])
+        aggs = []
+        for alias, (col, moment) in wanted.items():
+            aggs.append(F.max_by(F.col(col), F.when(F.col("updated_at") <= F.col(moment), rank)).alias(alias))
+        return rows.join(staged_days, "order_id").groupBy("order_id").agg(*aggs)
+
+    order_rank = ["updated_at", "customer_id", "order_date", "status", "created_at"]
+    payment_rank = ["updated_at", "payment_id", "amount", "currency", "payment_status", "payment_date", "created_at"]
+    o = as_of(
+        key_orders,
+        order_rank,
+        {"customer_id": ("customer_id", "_first_at"), "order_date": ("order_date", "_first_at"), "status": ("status", "_last_at")},
+    )
+    p = as_of(
+        key_payments,
+        payment_rank,
+        {
+            "currency": ("currency", "_first_at"),
+            "amount": ("amount", "_last_at"),
+            "payment_status": ("payment_status", "_last_at"),
+            "_has_first": ("payment_id", "_first_at"),
+            "_has_last": ("payment_id", "_last_at"),
+        },
+    )
+    return o.join(p, "order_id", "left").select(
+        "order_id",
+        "customer_id",
+        date_key("order_date").alias("date_key"),
+        F.when(F.col("_has_last").isNotNull(), F.col("amount")).alias("amount"),
+        F.when(F.col("_has_first").isNotNull(), F.col("currency")).alias("currency"),
+        F.upper("status").alias("order_status"),
+        F.when(F.col("_has_last").isNotNull(), F.upper("payment_status")).alias("payment_status"),
+    )

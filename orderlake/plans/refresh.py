@@ -199,13 +199,16 @@ def daily_refresh_replay(
     last_day="2026-07-01",
     lookback: _dt.timedelta = ONE_DAY,
     out_root: str | None = None,
+    day_by_day: bool = False,
 ) -> DataFrame:
-    """Runs the one-day-lookback refresh every midnight from ``first_day`` to
+    """The one-day-lookback refresh applied every midnight from ``first_day`` to
     ``last_day`` on top of the fact built from rows stamped until ``initial_until``.
 
-    Day ``d`` sees only the rows stamped at or before ``d``. Each day writes a new fact
-    version, which also cuts the lineage, so a lost executor costs at most one day's
-    recomputation. Returns the final fact.
+    Day ``d`` sees only the rows stamped at or before ``d``. By default the month's
+    refreshes are merged as one net change set (see
+    :func:`orderlake.operators.star.coalesced_daily_changes`), which rewrites the fact
+    once instead of once per day. ``day_by_day=True`` runs every day's staging and merge
+    in turn, writing a fact version per day. Both give the same final fact.
     """
     root = out_root or new_run_folder(spark, "daily-refresh")
     table_root = f"{root}/star/fact_sales"
@@ -213,6 +216,11 @@ def daily_refresh_replay(
     bronze = Warehouse(spark, data_dir).bronze
     day = _dt.date.fromisoformat(first_day)
     end = _dt.date.fromisoformat(last_day)
+    if not day_by_day:
+        first = _dt.datetime.combine(day, _dt.time())
+        days = (end - day).days + 1
+        changes = _star.coalesced_daily_changes(bronze["orders"], bronze["payments"], first, days, lookback)
+        return spark.read.parquet(merge_into_fact(spark, path, changes, table_root))
     while day <= end:
         at = _dt.datetime.combine(day, _dt.time())
         staged = _star.stage_changes_from_bronze(

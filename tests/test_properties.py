@@ -116,3 +116,28 @@ def test_derived_payments_follow_line_totals(spark, data_root):
     joined = payments.join(totals, "order_id")
     assert joined.where(F.col("amount") != F.col("item_total")).count() == 0
     assert payments.agg(F.sum("amount")).first()[0] == totals.agg(F.sum("item_total")).first()[0]
+
+
+def test_coalesced_replay_equals_day_by_day(spark, data_root):
+    from orderlake.plans import refresh
+
+    for folder in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        args = dict(initial_until="2026-06-20 00:00:00", first_day="2026-06-21", last_day="2026-07-01")
+        net = refresh.daily_refresh_replay(spark, folder, **args)
+        stepwise = refresh.daily_refresh_replay(spark, folder, day_by_day=True, **args)
+        assert sorted(map(tuple, net.collect())) == sorted(map(tuple, stepwise.collect()))
+
+
+def test_coalesced_replay_with_short_lookback_matches_day_by_day(spark, data_root):
+    from orderlake.plans import refresh
+
+    folder = f"{data_root}/sf0.001"
+    args = dict(
+        initial_until="2026-06-24 00:00:00",
+        first_day="2026-06-25",
+        last_day="2026-07-01",
+        lookback=_dt.timedelta(hours=7),
+    )
+    net = refresh.daily_refresh_replay(spark, folder, **args)
+    stepwise = refresh.daily_refresh_replay(spark, folder, day_by_day=True, **args)
+    assert sorted(map(tuple, net.collect())) == sorted(map(tuple, stepwise.collect()))
