@@ -236,3 +236,24 @@ def test_failed_copy_is_audited_and_keeps_the_mark(spark, scratch):
     assert [(a.status, a.object_name) for a in audit] == [("FAILED", "orders")]
     assert "source went away" in audit[0].error_message
     assert control.watermark_row("orders").last_watermark == T("1900-01-01 00:00:00")
+
+
+def test_schema_validation_reports_missing_and_mistyped_columns(spark, data_root, scratch):
+    import shutil
+
+    from orderlake.plans.governance import validate_source_schema
+    from orderlake.sources.schemas import ENTITIES
+
+    for entity in ENTITIES:
+        if entity != "orders":
+            shutil.copy(f"{data_root}/sf0.001/bronze_{entity}.parquet", f"{scratch}/bronze_{entity}.parquet")
+    broken = spark.read.parquet(f"{data_root}/sf0.001/bronze_orders.parquet")
+    broken = broken.withColumnRenamed("status", "Status").withColumn("customer_id", F.col("customer_id").cast("string"))
+    broken.write.parquet(f"{scratch}/bronze_orders.parquet")
+    rows = {r.table_name: r for r in validate_source_schema(spark, scratch).collect()}
+    assert rows["bronze_orders"].missing == ["status"]
+    assert rows["bronze_orders"].mistyped == ["customer_id"]
+    assert rows["bronze_orders"].ok is False
+    assert all(rows[f"bronze_{e}"].ok for e in ENTITIES if e != "orders")
+    with pytest.raises(SchemaMismatchError, match="status"):
+        validate_source_schema(spark, scratch, fail=True)
