@@ -269,10 +269,12 @@ def replay_incremental(
     Each source row belongs to exactly one run: the one whose ``(lo, hi]`` holds its
     watermark column, computed arithmetically from the schedule. The rows land with one
     partitioned write, each run's slice in its own batch folder named after its ``lo``,
-    instead of ``runs`` separate scans of the source. The control logs then record the
-    runs in schedule order: one audit row per run, and one committed mark per run, each
-    run's mark being the next run's lower bound. Returns ``run_as_of, watermark_from,
-    rows_landed`` per run.
+    instead of ``runs`` separate scans of the source. Rows per run are counted from the
+    same tagged rows in a second, column-pruned pass rather than by listing every
+    landed folder. Only the batch folders written are replaced; earlier batches under
+    the target stay. The control logs then record the runs in schedule order: one audit
+    row per run, and one committed mark per run, each run's mark being the next run's
+    lower bound. Returns ``run_as_of, watermark_from, rows_landed`` per run.
     """
     spark = ingestion.spark
     first = _as_datetime(first_hi)
@@ -297,16 +299,11 @@ def replay_incremental(
         tagged.drop("run")
         .sortWithinPartitions("batch_from")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_from")
         .parquet(landed_root)
     )
-    landed_schema = source.schema.add("batch_from", "string")
-    landed = (
-        spark.read.schema(landed_schema)
-        .parquet(landed_root)
-        .groupBy("batch_from")
-        .agg(F.count(F.lit(1)).alias("rows_landed"))
-    )
+    landed = tagged.groupBy("batch_from").agg(F.count(F.lit(1)).alias("rows_landed"))
     per_run = (
         schedule.withColumn("batch_from", batch)
         .join(landed, "batch_from", "left")
