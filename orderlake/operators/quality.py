@@ -30,69 +30,73 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "rows")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
+def _orphan_counts(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Child rows per referenced id that has no parent row (``missing_id, rows``)."""
+    named = (
+        child.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("missing_id"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    parents = parent.select(F.col(parent_key).alias("missing_id"))
+    return named.join(parents, "missing_id", "left_anti")
+
+
 def orphan_references(tables: Mapping[str, DataFrame], relations=FOREIGN_KEYS) -> DataFrame:
     """Referenced ids without a parent row, per child table and column, with row counts."""
-    parts = []
-    for child, column, parent, parent_key in relations:
-        if child not in tables or parent not in tables:
-            continue
-        named = (
-            tables[child]
-            .where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("missing_id"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        parents = tables[parent].select(F.col(parent_key).alias("missing_id"))
-        parts.append(
-            named.join(parents, "missing_id", "left_anti").select(
-                F.lit(child).alias("child_table"),
-                F.lit(column).alias("column_name"),
-                F.col("missing_id").cast("long").alias("missing_id"),
-                F.col("rows").cast("long").alias("rows"),
-            )
+    parts = [
+        _orphan_counts(tables[child], column, tables[parent], parent_key).select(
+            F.lit(child).alias("child_table"),
+            F.lit(column).alias("column_name"),
+            F.col("missing_id").cast("long").alias("missing_id"),
+            F.col("rows").cast("long").alias("rows"),
         )
+        for child, column, parent, parent_key in relations
+        if child in tables and parent in tables
+    ]
     return union_all(*parts)
 
 
+def _column_and_key_checks(table: str, df: DataFrame) -> DataFrame | None:
+    """Not-null, length and primary-key breaches of one table in a single grouped pass.
+
+    Rows are grouped by the primary key (partial aggregation collapses repeats before
+    the shuffle); per-key row and breach counts are then summed, and keys held by more
+    than one row are counted.
+    """
+    key = PRIMARY_KEYS[table]
+    per_row = [(f"not_null|{c}", F.col(c).isNull()) for t, c in NOT_NULL_COLUMNS if t == table] + [
+        (f"length|{c}", F.length(c) > limit) for t, c, limit in LENGTH_LIMITS if t == table
+    ]
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(cond).alias(f"_{i}") for i, (_, cond) in enumerate(per_row)]
+    )
+    names = [name for name, _ in per_row] + [f"primary_key|{key}"]
+    wide = per_key.agg(
+        *[F.coalesce(F.sum(f"_{i}"), F.lit(0)).cast("long").alias(name) for i, (name, _) in enumerate(per_row)],
+        F.count_if(F.col("_rows") > 1).cast("long").alias(f"primary_key|{key}"),
+    )
+    return wide.unpivot([], names, "check", "violations").select(
+        F.lit(table).alias("table_name"),
+        F.split_part("check", F.lit("|"), F.lit(1)).alias("rule"),
+        F.split_part("check", F.lit("|"), F.lit(2)).alias("column_name"),
+        F.col("violations").cast("long").alias("violations"),
+    )
+
+
 def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Breaches of not-null, length, primary-key and foreign-key rules, zeros included.
 
     Output: ``table_name, rule, column_name, violations``; violations count rows, or
-    key values for the primary-key rule. Lengths count characters, not bytes.
+    key values for the primary-key rule. Lengths count characters, not bytes. Each
+    table is read in one grouped pass for its column and key rules, and each reference
+    in one anti join of per-id counts.
     """
-    parts = []
-    for table, df in tables.items():
-        checks = [
-            (f"not_null|{c}", F.count_if(F.col(c).isNull())) for t, c in NOT_NULL_COLUMNS if t == table
-        ] + [
-            (f"length|{c}", F.count_if(F.length(c) > limit)) for t, c, limit in LENGTH_LIMITS if t == table
-        ]
-        if checks:
-            wide = df.agg(*[expr.alias(name) for name, expr in checks])
-            long = wide.unpivot([], [name for name, _ in checks], "check", "violations")
-            parts.append(
-                long.select(
-                    F.lit(table).alias("table_name"),
-                    F.split_part("check", F.lit("|"), F.lit(1)).alias("rule"),
-                    F.split_part("check", F.lit("|"), F.lit(2)).alias("column_name"),
-                    F.col("violations").cast("long").alias("violations"),
-                )
-            )
-        key = PRIMARY_KEYS[table]
-        parts.append(
-            duplicate_keys(df, [key]).agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(table).alias("table_name"),
-                F.lit("primary_key").alias("rule"),
-                F.lit(key).alias("column_name"),
-                F.col("violations").cast("long"),
-            )
-        )
-    orphans = orphan_references(tables)
-    for child, column, parent, _ in FOREIGN_KEYS:
+    parts = [_column_and_key_checks(table, df) for table, df in tables.items()]
+    for child, column, parent, parent_key in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         parts.append(
-            orphans.where((F.col("child_table") == child) & (F.col("column_name") == column))
+            _orphan_counts(tables[child], column, tables[parent], parent_key)
             .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"))
             .select(
                 F.lit(child).alias("table_name"),
