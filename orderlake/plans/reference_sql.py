@@ -474,6 +474,18 @@ UNION ALL SELECT 'dim_customer', count(*), CAST(0 AS BIGINT) FROM dim_customer""
 CAST(count(*) FILTER (WHERE coalesce(rtrim(order_status, ' ') = 'CANCELLED', false)) AS DOUBLE)
   / nullif(count(*), 0) AS cancellation_rate FROM merged""",
     "daily_refresh_replay": _daily_replay(),
+    "refresh_drift": _with(BASE, silver_ctes("t_", EARLIER_UNTIL), silver_ctes("r_", REFRESH_AS_OF), STAGED, MERGED)
+    + """ SELECT coalesce(m.order_id, b.order_id) AS order_id,
+  CASE WHEN m.order_id IS NULL THEN 'missing' WHEN b.order_id IS NULL THEN 'extra' ELSE 'stale' END AS kind,
+  m.amount AS refreshed_amount, b.amount AS rebuilt_amount,
+  m.currency AS refreshed_currency, b.currency AS rebuilt_currency,
+  m.order_status AS refreshed_order_status, b.order_status AS rebuilt_order_status,
+  m.payment_status AS refreshed_payment_status, b.payment_status AS rebuilt_payment_status
+FROM merged m FULL OUTER JOIN r_fact b ON m.order_id = b.order_id
+WHERE m.order_id IS NULL OR b.order_id IS NULL
+   OR m.amount IS DISTINCT FROM b.amount OR m.currency IS DISTINCT FROM b.currency
+   OR m.order_status IS DISTINCT FROM b.order_status OR m.payment_status IS DISTINCT FROM b.payment_status
+   OR m.customer_id IS DISTINCT FROM b.customer_id OR m.date_key IS DISTINCT FROM b.date_key""",
     # -- streaming -------------------------------------------------------------------------------
     "stream_ingest_orders": "SELECT * FROM bronze_orders",
     "stream_silver_orders_upsert": _with(BASE) + " SELECT * FROM s_orders",

@@ -154,6 +154,48 @@ def merge_fact_sales(
     return spark.read.parquet(merge_into_fact(spark, first, staged, table_root))
 
 
+def fact_drift(refreshed: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Orders whose incrementally refreshed fact row differs from a full rebuild.
+
+    ``kind`` is ``missing`` when the refreshed fact lacks the order, ``extra`` when only
+    the refreshed fact has it, and ``stale`` when a value differs (NULL-safe). Both
+    sides are keyed by order id, so this is one full outer join on the key.
+    """
+    cols = ("amount", "currency", "order_status", "payment_status", "customer_id", "date_key")
+    r = refreshed.select("order_id", *[F.col(c).alias(f"refreshed_{c}") for c in cols], F.lit(True).alias("_in_r"))
+    b = rebuilt.select("order_id", *[F.col(c).alias(f"rebuilt_{c}") for c in cols], F.lit(True).alias("_in_b"))
+    joined = r.join(b, "order_id", "full_outer")
+    differs = None
+    for c in cols:
+        d = ~F.col(f"refreshed_{c}").eqNullSafe(F.col(f"rebuilt_{c}"))
+        differs = d if differs is None else differs | d
+    kind = (
+        F.when(F.col("_in_r").isNull(), "missing")
+        .when(F.col("_in_b").isNull(), "extra")
+        .when(differs, "stale")
+    )
+    return joined.select(
+        "order_id",
+        kind.alias("kind"),
+        *[F.col(f"{side}_{c}") for c in cols[:4] for side in ("refreshed", "rebuilt")],
+    ).where(F.col("kind").isNotNull())
+
+
+def refresh_drift(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_until=EARLIER_FACT_UNTIL,
+    as_of=REFRESH_AS_OF,
+    lookback: _dt.timedelta = ONE_DAY,
+) -> DataFrame:
+    """Orders the one-day-lookback refresh at ``as_of`` leaves different from a rebuild of
+    the fact from all rows stamped until ``as_of``: changes older than the lookback that
+    were never merged, and currencies kept from the first load of a later-paid order."""
+    refreshed = merge_fact_sales(spark, data_dir, earlier_until, as_of, lookback)
+    rebuilt = Warehouse(spark, data_dir, stamped_until=as_of).fact
+    return fact_drift(refreshed, rebuilt)
+
+
 def check_star_keys(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows and duplicated keys of the fact (order_id) and customer dimension."""
     parts = []
