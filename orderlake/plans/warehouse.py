@@ -29,12 +29,18 @@ class Warehouse:
 
     ``stamped_until`` restricts every Bronze table to rows whose ``updated_at`` is at
     or before it: the source as it stood at that time.
+
+    ``silver_root`` points at Silver already written by
+    :func:`orderlake.plans.refresh.write_silver` (``<root>/silver/<entity>``); the Silver
+    tables, dimensions and fact are then read from it instead of being derived from
+    Bronze again, which is how reports should run once Silver is materialized.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, stamped_until=None):
+    def __init__(self, spark: SparkSession, data_dir: str, stamped_until=None, silver_root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.stamped_until = stamped_until
+        self.silver_root = silver_root.rstrip("/") if silver_root else None
 
     def path(self, table: str) -> str:
         return table_path(self.data_dir, table)
@@ -61,6 +67,8 @@ class Warehouse:
     # -- Silver -----------------------------------------------------------------------------
     @cached_property
     def silver(self) -> dict[str, DataFrame]:
+        if self.silver_root is not None:
+            return {e: self.spark.read.parquet(f"{self.silver_root}/silver/{e}") for e in ENTITIES}
         return _silver.build_silver(self.bronze)
 
     # -- star -------------------------------------------------------------------------------

@@ -141,3 +141,16 @@ def test_coalesced_replay_with_short_lookback_matches_day_by_day(spark, data_roo
     net = refresh.daily_refresh_replay(spark, folder, **args)
     stepwise = refresh.daily_refresh_replay(spark, folder, day_by_day=True, **args)
     assert sorted(map(tuple, net.collect())) == sorted(map(tuple, stepwise.collect()))
+
+
+def test_reports_over_materialized_silver_match(spark, data_root, scratch):
+    from orderlake.operators import reports as R
+    from orderlake.plans.refresh import write_silver
+
+    folder = f"{data_root}/sf0.001"
+    write_silver(spark, Warehouse(spark, folder).bronze, scratch, register=False)
+    derived = Warehouse(spark, folder)
+    stored = Warehouse(spark, folder, silver_root=scratch)
+    a = R.revenue_by_segment(derived.fact, derived.dim_customer).collect()
+    b = R.revenue_by_segment(stored.fact, stored.dim_customer).collect()
+    assert a == b
