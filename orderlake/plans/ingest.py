@@ -165,6 +165,7 @@ class Ingestion:
         lo = None
         try:
             source = self.read_source(obj)
+            mark = None
             if obj.load_type == INCREMENTAL:
                 mark = self.control.watermark_row(obj.object_name)
                 lo = mark["last_watermark"] if mark is not None else _as_datetime(SEED_WATERMARK)
@@ -177,7 +178,7 @@ class Ingestion:
                 raise ValueError(f"{obj.object_name}: unknown load type {obj.load_type!r}")
             rows_written = self.spark.read.parquet(path).count()
             if obj.load_type == INCREMENTAL:
-                self.control.commit_watermark(obj.object_name, hi, "SUCCESS")
+                self.control.commit_watermark(obj.object_name, hi, "SUCCESS", previous=mark)
             result = LoadResult(
                 obj.object_name,
                 obj.load_type,
@@ -216,7 +217,7 @@ class Ingestion:
         return result
 
     def ingest_all(
-        self, config: DataFrame, as_of, parallel: int = 2, run_id: str | None = None
+        self, config: DataFrame, as_of, parallel: int = 3, run_id: str | None = None
     ) -> tuple[str, list[LoadResult]]:
         """Loads every enabled object, ``parallel`` at a time; fails if any object fails.
 

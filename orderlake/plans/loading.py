@@ -55,7 +55,7 @@ def config_object(spark: SparkSession, data_dir: str, name: str) -> I.SourceObje
     return I.SourceObject.from_row(rows[0])
 
 
-def ingest_all_sources(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF, parallel: int = 2) -> DataFrame:
+def ingest_all_sources(spark: SparkSession, data_dir: str, as_of=RUN_AS_OF, parallel: int = 3) -> DataFrame:
     """One ingestion run over every enabled object; returns the run's audit rows."""
     ingestion = new_lake(spark, data_dir, "ingest")
     run_id, _ = ingestion.ingest_all(Warehouse(spark, data_dir).control("source_config"), as_of, parallel)

@@ -66,6 +66,7 @@ class ControlTables:
         # output path share its temporary folder, and one job's cleanup removes the
         # other's files. Loads run in parallel threads, so control writes take turns.
         self._lock = threading.RLock()
+        self._next_audit_id: int | None = None
 
     # -- watermarks -------------------------------------------------------------------
     def seed_watermarks(self, marks: DataFrame) -> None:
@@ -108,10 +109,15 @@ class ControlTables:
         status: str = "SUCCESS",
         run_id: str | None = None,
         keep_run_id: bool = True,
+        previous=None,
     ) -> None:
-        """Stores the captured upper bound ``hi`` (never a fresh clock reading)."""
+        """Stores the captured upper bound ``hi`` (never a fresh clock reading).
+
+        ``previous`` is the object's current mark row if the caller already read it.
+        """
         with self._lock:
-            previous = self.watermark_row(object_name)
+            if previous is None:
+                previous = self.watermark_row(object_name)
             if keep_run_id and previous is not None:
                 run_id = previous["last_run_id"]
             row = [(object_name, hi, status, run_id, _next_seq())]
@@ -124,11 +130,23 @@ class ControlTables:
         except AnalysisException:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
+    def _take_audit_ids(self, count: int) -> int:
+        """Reserves ``count`` consecutive audit ids and returns the first.
+
+        The largest stored id is read once; later ids continue from it, which is exact
+        for the single writer a lake's control tables assume.
+        """
+        if self._next_audit_id is None:
+            top = self.audit_log().agg(F.max("audit_id")).first()[0]
+            self._next_audit_id = int(top or 0) + 1
+        first = self._next_audit_id
+        self._next_audit_id += count
+        return first
+
     def append_audit(self, **values) -> int:
         """Appends one audit row and returns its ``audit_id`` (next after the largest)."""
         with self._lock:
-            top = self.audit_log().agg(F.max("audit_id")).first()[0]
-            audit_id = int(top or 0) + 1
+            audit_id = self._take_audit_ids(1)
             row = {f.name: values.get(f.name) for f in AUDIT_SCHEMA.fields}
             row["audit_id"] = audit_id
             self.spark.createDataFrame(
@@ -139,11 +157,15 @@ class ControlTables:
     def append_audit_rows(self, rows: DataFrame) -> None:
         """Appends many audit rows at once, numbering them after the largest id.
 
-        ``rows`` must carry an ``audit_seq`` column giving their order; it is dropped.
+        ``rows`` must carry an ``audit_seq`` column numbering them 1, 2, ... in order; it
+        is dropped.
         """
         with self._lock:
-            top = int(self.audit_log().agg(F.max("audit_id")).first()[0] or 0)
+            rows = rows.persist()
+            count = rows.count()
+            first = self._take_audit_ids(count)
             numbered = rows.withColumn(
-                "audit_id", (F.lit(top) + F.col("audit_seq")).cast("long")
+                "audit_id", (F.lit(first - 1) + F.col("audit_seq")).cast("long")
             ).select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields])
             numbered.write.mode("append").parquet(self.audit_path)
+            rows.unpersist()
