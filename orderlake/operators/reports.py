@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import is_live, is_paid, rstrip_spaces
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.measures import REVENUE, Dimension, evaluate_measures
+from orderlake.operators.star import join_dimension
 
 ITEM_TOTAL = "decimal(38,2)"
 
@@ -30,7 +31,7 @@ def revenue_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = kept.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")
     )
-    joined = per_customer.join(customers.select("customer_id", "segment"), "customer_id")
+    joined = join_dimension(per_customer, customers.select("customer_id", "segment"), "customer_id")
     return (
         joined.groupBy("segment")
         .agg(F.sum("orders").cast("long").alias("orders"), F.sum("revenue").cast(REVENUE).alias("revenue"))
@@ -38,11 +39,6 @@ def revenue_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def measure_totals(fact: DataFrame, measures) -> DataFrame:
-    """One row with the given measures over the whole fact."""
-    return evaluate_measures(fact, measures)
-
-
 def sales_by_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Total revenue per year and month; facts outside the calendar form a NULL group."""
     out = evaluate_measures(

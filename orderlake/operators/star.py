@@ -83,10 +83,6 @@ def fact_sales(silver_orders_df: DataFrame, silver_payments_df: DataFrame) -> Da
     )
 
 
-def fact_sales_from_bronze(bronze_orders: DataFrame, bronze_payments: DataFrame) -> DataFrame:
-    return fact_sales(silver_orders(bronze_orders), silver_payments(bronze_payments))
-
-
 def _cutoff(as_of, lookback: _dt.timedelta):
     at = as_of if isinstance(as_of, _dt.datetime) else _dt.datetime.fromisoformat(str(as_of))
     return at - lookback

@@ -22,8 +22,8 @@ from orderlake.sources.layers import (
     EmptyInputError,
     SchemaMismatchError,
     bronze_table_name,
+    open_input,
     read_table,
-    require_input,
     schema_problems,
     table_path,
 )
@@ -128,17 +128,16 @@ def validate_source_schema(spark: SparkSession, data_dir: str, fail: bool = Fals
 def require_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every Bronze input; fails naming the path of a missing or empty one.
 
-    A missing input is never treated as empty. The counts come from file footers.
+    A missing input is never treated as empty. All counts come from file footers in
+    one job.
     """
-    counts = []
-    for entity in ENTITIES:
-        name = bronze_table_name(entity)
-        path = table_path(data_dir, name)
-        rows = require_input(spark, path).count()
-        if rows == 0:
-            raise EmptyInputError(f"input holds no rows: {path}")
-        counts.append((name, rows))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    paths = {bronze_table_name(e): table_path(data_dir, bronze_table_name(e)) for e in ENTITIES}
+    inputs = {name: open_input(spark, path) for name, path in paths.items()}
+    rows = Q.table_row_counts(inputs).collect()
+    for row in rows:
+        if row["rows"] == 0:
+            raise EmptyInputError(f"input holds no rows: {paths[row['table_name']]}")
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 # -- monitoring -------------------------------------------------------------------------------

@@ -73,6 +73,11 @@ def _open(spark: SparkSession, path: str, **options: str) -> DataFrame:
         raise
 
 
+def open_input(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Opens a Parquet input, failing by path when it is absent or holds no files."""
+    return _open(spark, path, **options)
+
+
 def require_input(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Opens a Parquet input, failing by path when it is absent or holds no rows."""
     df = _open(spark, path, **options)
