@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from orderlake.operators import star as _star
 from orderlake.operators.maintenance import merge_upsert
 from orderlake.operators.measures import evaluate_measures
-from orderlake.operators.quality import duplicate_keys, table_row_counts
+from orderlake.operators import quality as Q
+from orderlake.operators.quality import duplicate_keys
 from orderlake.operators.silver import build_silver
 from orderlake.plans.governance import require_inputs, validate_source_schema
 from orderlake.plans.ingest import Ingestion, SourceObject
@@ -48,7 +49,7 @@ class DuplicateOrdersError(RuntimeError):
 
 def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Row counts of written tables, answered from their file footers in one job."""
-    return table_row_counts({name: spark.read.parquet(path) for name, path in paths.items()})
+    return Q.table_row_counts({name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def write_silver(

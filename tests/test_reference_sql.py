@@ -16,10 +16,9 @@ from orderlake.plans.reference_sql import REFERENCE_SQL
 
 MODULES = (reports, governance, maintenance, loading, refresh)
 JOBS = {
-    name: getattr(module, name)
+    name: next(getattr(m, name) for m in MODULES if callable(getattr(m, name, None)))
     for name in REFERENCE_SQL
-    for module in MODULES
-    if hasattr(module, name)
+    if any(callable(getattr(m, name, None)) for m in MODULES)
 }
 SLOW = {"daily_refresh_replay"}
 
