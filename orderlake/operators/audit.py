@@ -94,3 +94,32 @@ def rows_missed_by_watermark(marks: list, tables: Mapping[str, DataFrame]) -> Da
             .select(F.lit(name).alias("object_name"), F.col("missed_rows").cast("long"))
         )
     return union_all(*parts)
+
+
+def load_backlog(marks: list, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What the next incremental load of each object will copy from its stored mark.
+
+    Per collected watermark row whose object has a table: ``pending_rows`` stamped after
+    the mark (no upper bound), the newest such stamp, and how many hours the mark lags
+    behind it (NULL when nothing is pending). Each mark is a literal filter that reaches
+    the Parquet scan, so only row groups newer than the mark are read.
+    """
+    parts = []
+    for mark in marks:
+        name = mark["object_name"]
+        if name not in tables:
+            continue
+        wm = ts_lit(mark["last_watermark"])
+        pending = tables[name].where(F.col("updated_at") > wm)
+        parts.append(
+            pending.agg(F.count(F.lit(1)).alias("pending_rows"), F.max("updated_at").alias("newest_update")).select(
+                F.lit(name).alias("object_name"),
+                wm.alias("last_watermark"),
+                F.col("pending_rows").cast("long"),
+                "newest_update",
+                (F.timestamp_diff("MICROSECOND", wm, F.col("newest_update")) / F.lit(3_600_000_000.0)).alias(
+                    "lag_hours"
+                ),
+            )
+        )
+    return union_all(*parts)

@@ -163,6 +163,13 @@ def rows_missed_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rows_missed_by_watermark(marks, w.bronze)
 
 
+def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each incremental object's next load will copy, and how far its mark lags."""
+    w = Warehouse(spark, data_dir)
+    marks = w.control("watermark_control").select("object_name", "last_watermark").collect()
+    return A.load_backlog(marks, w.bronze)
+
+
 # -- control tables ---------------------------------------------------------------------------
 def enabled_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects an ingestion run must load, with the normalised load type."""

@@ -8,7 +8,15 @@ no entry. The constants share the Silver and fact definitions below.
 
 from __future__ import annotations
 
-from orderlake.sources.schemas import FOREIGN_KEYS, LENGTH_LIMITS, NOT_NULL_COLUMNS, PRIMARY_KEYS
+from pyspark.sql import types as T
+
+from orderlake.sources.schemas import (
+    FOREIGN_KEYS,
+    LENGTH_LIMITS,
+    NOT_NULL_COLUMNS,
+    PRIMARY_KEYS,
+    SOURCE_SCHEMAS,
+)
 
 SEED = "TIMESTAMP '1900-01-01 00:00:00'"
 REFRESH_AS_OF = "TIMESTAMP '2026-07-01 00:00:00'"
@@ -193,6 +201,38 @@ SELECT f.order_id,
 FROM f_fact f LEFT JOIN i_fact i ON f.order_id = i.order_id LEFT JOIN inserted n ON f.order_id = n.order_id"""
 
 
+def _duck_type(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.DecimalType):
+        return f"DECIMAL({dtype.precision},{dtype.scale})"
+    names = {
+        T.LongType: "BIGINT",
+        T.IntegerType: "INTEGER",
+        T.StringType: "VARCHAR",
+        T.TimestampNTZType: "TIMESTAMP",
+        T.TimestampType: "TIMESTAMP",
+        T.BooleanType: "BOOLEAN",
+    }
+    return names[type(dtype)]
+
+
+def _schema_validation() -> str:
+    declared = ",\n  ".join(
+        f"('bronze_{entity}', '{f.name}', '{_duck_type(f.dataType)}')"
+        for entity, schema in SOURCE_SCHEMAS.items()
+        for f in schema.fields
+    )
+    return f"""WITH declared(table_name, column_name, data_type) AS (VALUES
+  {declared}),
+actual AS (SELECT table_name, column_name, data_type FROM information_schema.columns)
+SELECT d.table_name,
+  coalesce(list_sort(list(d.column_name) FILTER (WHERE a.column_name IS NULL)), CAST([] AS VARCHAR[])) AS missing,
+  coalesce(list_sort(list(d.column_name) FILTER (WHERE a.column_name IS NOT NULL AND a.data_type <> d.data_type)),
+           CAST([] AS VARCHAR[])) AS mistyped,
+  count(*) FILTER (WHERE a.column_name IS NULL OR a.data_type <> d.data_type) = 0 AS ok
+FROM declared d LEFT JOIN actual a ON a.table_name = d.table_name AND a.column_name = d.column_name
+GROUP BY d.table_name"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     # -- Silver and star -----------------------------------------------------------------
     "silver_customers": _with(BASE) + " SELECT * FROM s_customers",
@@ -356,6 +396,7 @@ UNION ALL SELECT 'reporting', count(*), 'none' FROM dim_customer WHERE {VISIBLE}
         f"SELECT 'bronze_{e}' AS table_name, count(*) AS rows FROM bronze_{e}"
         for e in ("customers", "products", "orders", "order_items", "payments")
     ),
+    "validate_source_schema": _schema_validation(),
     # -- monitoring ------------------------------------------------------------------------------
     "audit_report": """WITH
 latest AS (SELECT object_name, status AS last_status, start_time AS last_start FROM (
@@ -391,6 +432,14 @@ LEFT JOIN bronze_{t} b ON b.created_at > w.last_watermark AND b.updated_at <= w.
 WHERE w.object_name = '{t}' GROUP BY w.object_name"""
         for t in ("customers", "products", "orders", "order_items", "payments")
     ),
+    "load_backlog": "\nUNION ALL\n".join(
+        f"""SELECT w.object_name, w.last_watermark, count(b.updated_at) AS pending_rows,
+  max(b.updated_at) AS newest_update,
+  (epoch_us(max(b.updated_at)) - epoch_us(w.last_watermark)) / 3600000000.0 AS lag_hours
+FROM watermark_control w LEFT JOIN bronze_{t} b ON b.updated_at > w.last_watermark
+WHERE w.object_name = '{t}' GROUP BY w.object_name, w.last_watermark"""
+        for t in ("customers", "products", "orders", "order_items", "payments")
+    ),
     # -- control tables --------------------------------------------------------------------------
     "enabled_sources": """SELECT object_name, source_table, target_path, upper(trim(load_type)) AS load_type,
 watermark_column FROM source_config WHERE enabled""",
