@@ -56,7 +56,7 @@ def orphan_references(tables: Mapping[str, DataFrame], relations=FOREIGN_KEYS) -
     return union_all(*parts)
 
 
-def _column_and_key_checks(table: str, df: DataFrame) -> DataFrame | None:
+def _column_and_key_checks(table: str, df: DataFrame) -> DataFrame:
     """Not-null, length and primary-key breaches of one table in a single grouped pass.
 
     Rows are grouped by the primary key (partial aggregation collapses repeats before
