@@ -10,9 +10,10 @@
 * ``end_to_end_refresh``: ingest, rebuild Silver, refresh the star, report KPIs.
 
 Jobs write under a fresh run folder below the shared work root unless given one. The
-fact is rewritten from itself, so every merge writes a new version folder and the
-table name is re-pointed only after the write succeeded: a failed merge leaves the
-previous fact untouched.
+fact is rewritten from itself, so it is stored by order month as a partitioned,
+versioned table: a merge writes new folders for the months it touches only, and the
+manifest records them after the write succeeded, so a failed merge leaves the previous
+fact untouched.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.control import ControlTables, utc_now
 from orderlake.sources.layers import read_declared, table_path
 from orderlake.sources.schemas import FACT_SALES_SCHEMA, SOURCE_SCHEMAS
-from orderlake.sources.sinks import create_table_as, new_run_folder, overwrite_snapshot, publish, write_version
+from orderlake.sources.partitioned import PartitionedTable
+from orderlake.sources.sinks import create_table_as, new_run_folder, overwrite_snapshot, publish
 
 FACT_UPDATE_COLUMNS = ("amount", "order_status", "payment_status")
 REFRESH_AS_OF = "2026-07-01 00:00:00"
@@ -85,15 +87,29 @@ def build_silver_layer(spark: SparkSession, data_dir: str, out_root: str | None
     return _counts(spark, paths)
 
 
+def fact_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The sales fact stored by order month (``date_key`` div 100).
+
+    A merge rewrites only the months that hold orders it changes or inserts; the other
+    months keep the folders of the version that last wrote them.
+    """
+    return PartitionedTable(spark, root, FACT_SALES_SCHEMA, order_month)
+
+
+def order_month(date_key: str = "date_key"):
+    """``yyyyMM`` of a ``yyyyMMdd`` key; -1 for a missing key."""
+    return F.coalesce(F.floor(F.col(date_key) / F.lit(100)), F.lit(-1)).cast("long")
+
+
 def write_star(
     spark: SparkSession,
     silver: dict[str, DataFrame],
     root: str,
     calendar_start: str = _star.DEFAULT_CALENDAR_START,
     calendar_days: int = _star.DEFAULT_CALENDAR_DAYS,
-) -> dict[str, str]:
-    """Writes ``dim_customer``, ``dim_product``, ``dim_date`` and ``fact_sales`` as named
-    tables under ``root``; the fact is the first version of its table."""
+) -> tuple[dict[str, str], PartitionedTable]:
+    """Writes ``dim_customer``, ``dim_product`` and ``dim_date`` as named tables under
+    ``root`` and the fact as the first version of its month-partitioned table."""
     tables = {
         "dim_customer": _star.dim_customer(silver["customers"]),
         "dim_product": _star.dim_product(silver["products"]),
@@ -106,35 +122,51 @@ def write_star(
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(write, tables))
-    fact = _star.fact_sales(silver["orders"], silver["payments"])
-    paths["fact_sales"] = write_version(fact, f"{root.rstrip('/')}/star/fact_sales")
-    publish(spark, "fact_sales", paths["fact_sales"])
-    return paths
+    table = fact_table(spark, f"{root.rstrip('/')}/star/fact_sales")
+    table.write(_star.fact_sales(silver["orders"], silver["payments"]), table.next_version())
+    table.read().createOrReplaceTempView("fact_sales")
+    return paths, table
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """First build of the star from Silver over the whole input; returns row counts."""
     root = out_root or new_run_folder(spark, "star")
     silver_paths = write_silver(spark, Warehouse(spark, data_dir).bronze, root)
-    paths = write_star(spark, read_silver(spark, silver_paths), root)
-    return _counts(spark, paths)
+    paths, fact = write_star(spark, read_silver(spark, silver_paths), root)
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    tables["fact_sales"] = fact.read()
+    return Q.table_row_counts(tables)
+
 
+def merge_into_fact(spark: SparkSession, table: PartitionedTable, staged: DataFrame) -> DataFrame:
+    """Merges staged fact rows into the fact table, rewriting only the touched months.
 
-def merge_into_fact(
-    spark: SparkSession, fact_path: str, staged: DataFrame, table_root: str
-) -> str:
-    """Merges staged fact rows into the fact version at ``fact_path``, writes the result
-    as a new version under ``table_root``, publishes it as ``fact_sales`` and returns its
-    path. Duplicate staged orders raise before anything is written."""
-    target = spark.read.schema(FACT_SALES_SCHEMA).parquet(fact_path)
+    A staged order that is already in the fact stays in the month it was first loaded
+    in, so matched orders are located with a scan of the fact's key and month columns
+    only; new orders go to their own month. Those months are read, merged (three columns
+    updated, new orders inserted) and written as the table's next version, then the
+    name ``fact_sales`` is pointed at the result. Duplicate staged orders raise before
+    anything is written.
+    """
     staged = staged.persist()
     try:
+        located = (
+            table.read()
+            .select("order_id", table.part_of().alias("_part"))
+            .join(staged.select("order_id"), "order_id", "left_semi")
+        )
+        placed = staged.join(located, "order_id", "left").select(
+            F.coalesce(F.col("_part"), table.part_of()).alias("_part")
+        )
+        touched = [r[0] for r in placed.distinct().collect()]
+        target = table.read(parts=touched)
         merged = merge_upsert(target, staged, ["order_id"], FACT_UPDATE_COLUMNS)
-        path = write_version(merged, table_root)
+        table.write(merged, table.next_version())
     finally:
         staged.unpersist()
-    publish(spark, "fact_sales", path)
-    return path
+    current = table.read()
+    current.createOrReplaceTempView("fact_sales")
+    return current
 
 
 def merge_fact_sales(
@@ -148,11 +180,10 @@ def merge_fact_sales(
     """Upserts the changes staged at ``as_of`` into the fact as it was built from the
     rows stamped at or before ``earlier_until``; returns the merged fact."""
     root = out_root or new_run_folder(spark, "merge")
-    table_root = f"{root}/star/fact_sales"
-    earlier = Warehouse(spark, data_dir, stamped_until=earlier_until).fact
-    first = write_version(earlier, table_root)
+    table = fact_table(spark, f"{root}/star/fact_sales")
+    table.write(Warehouse(spark, data_dir, stamped_until=earlier_until).fact, table.next_version())
     staged = Warehouse(spark, data_dir).staged_changes(as_of, lookback)
-    return spark.read.parquet(merge_into_fact(spark, first, staged, table_root))
+    return merge_into_fact(spark, table, staged)
 
 
 def fact_drift(refreshed: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -254,8 +285,8 @@ def daily_refresh_replay(
     in turn, writing a fact version per day. Both give the same final fact.
     """
     root = out_root or new_run_folder(spark, "daily-refresh")
-    table_root = f"{root}/star/fact_sales"
-    path = write_version(Warehouse(spark, data_dir, stamped_until=initial_until).fact, table_root)
+    table = fact_table(spark, f"{root}/star/fact_sales")
+    table.write(Warehouse(spark, data_dir, stamped_until=initial_until).fact, table.next_version())
     bronze = Warehouse(spark, data_dir).bronze
     day = _dt.date.fromisoformat(first_day)
     end = _dt.date.fromisoformat(last_day)
@@ -263,15 +294,16 @@ def daily_refresh_replay(
         first = _dt.datetime.combine(day, _dt.time())
         days = (end - day).days + 1
         changes = _star.coalesced_daily_changes(bronze["orders"], bronze["payments"], first, days, lookback)
-        return spark.read.parquet(merge_into_fact(spark, path, changes, table_root))
+        return merge_into_fact(spark, table, changes)
+    current = table.read()
     while day <= end:
         at = _dt.datetime.combine(day, _dt.time())
         staged = _star.stage_changes_from_bronze(
             bronze["orders"], bronze["payments"], at, lookback, stamped_until=at
         )
-        path = merge_into_fact(spark, path, staged, table_root)
+        current = merge_into_fact(spark, table, staged)
         day += _dt.timedelta(days=1)
-    return spark.read.parquet(path)
+    return current
 
 
 def end_to_end_refresh(
@@ -337,16 +369,15 @@ def end_to_end_refresh(
     silver_paths = stage("silver", lambda: write_silver(spark, bronze_after_ingest(), root))
     silver = read_silver(spark, silver_paths)
 
-    def refresh() -> str:
-        table_root = f"{root}/star/fact_sales"
-        earlier = write_version(Warehouse(spark, data_dir, stamped_until=earlier_until).fact, table_root)
+    def refresh() -> DataFrame:
+        table = fact_table(spark, f"{root}/star/fact_sales")
+        table.write(Warehouse(spark, data_dir, stamped_until=earlier_until).fact, table.next_version())
         staged = _star.stage_fact_changes(silver["orders"], silver["payments"], as_of, lookback)
-        path = merge_into_fact(spark, earlier, staged, table_root)
+        fact = merge_into_fact(spark, table, staged)
         create_table_as(_star.dim_customer(silver["customers"]), "dim_customer", f"{root}/star/dim_customer")
-        dups = duplicate_keys(spark.read.parquet(path), ["order_id"]).limit(1).count()
-        if dups:
+        if duplicate_keys(fact, ["order_id"]).limit(1).count():
             raise DuplicateOrdersError("fact_sales holds duplicate order ids after the merge")
-        return path
+        return fact
 
-    fact_path = stage("refresh", refresh)
-    return evaluate_measures(spark.read.parquet(fact_path), ["total_revenue", "cancellation_rate"])
+    fact = stage("refresh", refresh)
+    return evaluate_measures(fact, ["total_revenue", "cancellation_rate"])

@@ -1,0 +1,102 @@
+"""Tables whose partitions are rewritten independently, tracked by a manifest.
+
+Plain Parquet cannot replace part of a table atomically, and rewriting a whole table to
+change a few rows does not scale. A :class:`PartitionedTable` stores each partition
+(a month of the fact, a key range of a state table) in the folder of the version that
+last wrote it, ``<root>/v=<version>/part=<p>``, and appends one manifest row per written
+partition. The table as of version ``k`` is, per partition, the folder of its latest
+manifest row before ``k``. A write of version ``k`` therefore never touches the folders
+it reads, a failed write leaves the previous version intact, and repeating a version
+rebuilds the same folders from the same inputs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("part", T.LongType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+LATEST = 2**62
+
+
+class PartitionedTable:
+    """A table of ``schema`` rows split by ``part_of()`` (a long-valued column)."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_of: Callable[[], Column]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.part_of = part_of
+        self.manifest_path = f"{self.root}/_manifest"
+
+    def _manifest(self, before: int) -> DataFrame:
+        try:
+            log = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return (
+            log.where(F.col("version") < before)
+            .groupBy("part")
+            .agg(F.max_by("path", "version").alias("path"))
+        )
+
+    def paths(self, before: int = LATEST, parts: list[int] | None = None) -> list[str]:
+        """Folders holding the table before version ``before`` (of ``parts`` only if given).
+
+        One row per partition reaches the driver: a bound set by the partitioning (the
+        months of the calendar, the key ranges of a state table).
+        """
+        current = self._manifest(before)
+        if parts is not None:
+            current = current.where(F.col("part").isin(parts))
+        return [r["path"] for r in current.select("path").collect()]
+
+    def read(self, before: int = LATEST, parts: list[int] | None = None) -> DataFrame:
+        folders = self.paths(before, parts)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def next_version(self) -> int:
+        try:
+            top = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).agg(F.max("version")).first()[0]
+        except AnalysisException:
+            top = None
+        return int(top or 0) + 1
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """Distinct partitions of ``rows`` (bounded by the partitioning)."""
+        return [r[0] for r in rows.select(self.part_of().alias("p")).distinct().collect()]
+
+    def write(self, rows: DataFrame, version: int) -> list[int]:
+        """Writes ``rows`` as version ``version`` of the partitions they fall in, then
+        records those partitions in the manifest and returns them.
+
+        ``rows`` must hold every row of each partition it touches: a written partition
+        replaces that partition's earlier version whole.
+        """
+        folder = f"{self.root}/v={version:012d}"
+        rows.select(*self.schema.fieldNames(), self.part_of().alias("part")).write.mode("overwrite").partitionBy(
+            "part"
+        ).parquet(folder)
+        written = [
+            r[0]
+            for r in self.spark.read.schema(T.StructType([T.StructField("part", T.LongType())]))
+            .parquet(folder)
+            .distinct()
+            .collect()
+        ]
+        entries = [(version, p, f"{folder}/part={p}") for p in written]
+        if entries:
+            self.spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
+        return written

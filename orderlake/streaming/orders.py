@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from orderlake.functions.columns import rstrip_spaces
 from orderlake.operators.dedup import latest_per_key
 from orderlake.sources.layers import SchemaMismatchError, schema_problems
+from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.schemas import SOURCE_SCHEMAS
 
 ORDERS_SCHEMA = SOURCE_SCHEMAS["orders"]
@@ -141,70 +142,19 @@ def silver_projection(state: DataFrame) -> DataFrame:
     )
 
 
-class BucketedState:
-    """Newest-version state of a keyed table, kept as key-range buckets of Parquet.
+DEFAULT_BUCKET_WIDTH = 100_000
 
-    Keys fall into buckets of ``bucket_width`` consecutive ids. Batch ``k`` writes only
-    the buckets it touches, under ``v=<k>/bucket=<b>``, and appends one manifest row per
-    written bucket. The state as of batch ``k`` is, per bucket, the folder of the latest
-    manifest entry before ``k``, so a replayed batch reads exactly what it read the first
-    time and never reads the folder it rewrites. Order ids grow over time, so the
-    changes of one batch touch few buckets and most of the table is never rewritten.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, bucket_width: int):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.width = bucket_width
-        self.manifest_path = f"{self.root}/_manifest"
-
-    def bucket(self) -> Column:
-        return F.floor(F.col(self.key) / F.lit(self.width)).cast("long")
-
-    def _manifest(self, before_batch: int) -> DataFrame:
-        try:
-            log = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return (
-            log.where(F.col("batch_id") < before_batch)
-            .groupBy("bucket")
-            .agg(F.max_by("path", "batch_id").alias("path"))
-        )
-
-    def paths(self, before_batch: int, buckets: list[int] | None = None) -> list[str]:
-        """Folders holding the state before ``before_batch`` (of ``buckets`` only if given).
-
-        One row per bucket reaches the driver: a bound set by the key range and width.
-        """
-        current = self._manifest(before_batch)
-        if buckets is not None:
-            current = current.where(F.col("bucket").isin(buckets))
-        return [r["path"] for r in current.select("path").collect()]
-
-    def read(self, before_batch: int, buckets: list[int] | None = None) -> DataFrame:
-        folders = self.paths(before_batch, buckets)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def write(self, rows: DataFrame, batch_id: int, buckets: list[int]) -> None:
-        folder = f"{self.root}/v={batch_id:012d}"
-        rows.withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy("bucket").parquet(folder)
-        entries = [(batch_id, b, f"{folder}/bucket={b}") for b in buckets]
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
-
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("bucket", T.LongType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
-DEFAULT_BUCKET_WIDTH = 100_000
+def order_state(spark: SparkSession, root: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> PartitionedTable:
+    """Newest raw version per order, kept in key-range buckets of ``bucket_width`` ids.
+
+    Batch ``k`` reads the state before version ``k`` and writes version ``k`` of the
+    buckets it touches only. Order ids grow over time, so one batch's changes touch few
+    buckets and most of the table is never rewritten.
+    """
+    return PartitionedTable(
+        spark, root, ORDERS_SCHEMA, lambda: F.floor(F.col("order_id") / F.lit(bucket_width)).cast("long")
+    )
 
 
 def upsert_silver_orders(
@@ -222,12 +172,12 @@ def upsert_silver_orders(
     spaces removed, NULL a group of its own) from each batch's status moves.
     """
     spark = changes.sparkSession
-    state = BucketedState(spark, state_root, ORDERS_SCHEMA, "order_id", bucket_width)
+    state = order_state(spark, state_root, bucket_width)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = check_batch_schema(batch).select(*ORDERS_SCHEMA.fieldNames()).persist()
-        buckets = [r[0] for r in batch.select(state.bucket()).distinct().collect()]
-        current = state.read(batch_id, buckets)
+        buckets = state.parts_of(batch)
+        current = state.read(before=batch_id, parts=buckets)
         new_rows, moves = merge_latest(current, batch)
         if counts_root is not None:
             moves = moves.persist()
@@ -247,7 +197,7 @@ def upsert_silver_orders(
             updated.write.mode("overwrite").parquet(_version(counts_root, batch_id))
             moves.unpersist()
         if buckets:
-            state.write(new_rows, batch_id, buckets)
+            state.write(new_rows, batch_id)
         batch.unpersist()
 
     writer = changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
@@ -272,8 +222,7 @@ def current_silver_orders(
     spark: SparkSession, state_root: str, bucket_width: int = DEFAULT_BUCKET_WIDTH
 ) -> DataFrame:
     """Silver orders as of the last committed batch of the upsert stream."""
-    state = BucketedState(spark, state_root, ORDERS_SCHEMA, "order_id", bucket_width)
-    return silver_projection(state.read(before_batch=2**62))
+    return silver_projection(order_state(spark, state_root, bucket_width).read())
 
 
 def current_status_counts(spark: SparkSession, counts_root: str) -> DataFrame:
