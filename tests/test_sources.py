@@ -102,3 +102,29 @@ def test_changed_since_is_inclusive_over_any_column(spark):
     df = spark.createDataFrame(rows, SOURCE_SCHEMAS["orders"])
     got = changed_since(df, ["created_at", "updated_at"], "2026-07-01 00:00:00", _dt.timedelta(days=1))
     assert [r.order_id for r in got.collect()] == [1]
+
+
+def test_fact_merge_rewrites_only_touched_months(spark, scratch):
+    from decimal import Decimal
+
+    from orderlake.plans.refresh import fact_table, merge_into_fact
+    from orderlake.sources.schemas import FACT_SALES_SCHEMA
+
+    table = fact_table(spark, f"{scratch}/fact")
+    rows = [(i, i, 20250100 + 1 + i % 3 + (i // 3) * 100, Decimal("1.00"), "AED", "PLACED", "PENDING") for i in range(9)]
+    table.write(spark.createDataFrame(rows, FACT_SALES_SCHEMA), table.next_version())
+    before = dict((r.part, r.path) for r in spark.read.parquet(table.manifest_path).collect())
+    assert sorted(before) == [202501, 202502, 202503]
+    # order 4 lives in February and order 20 is new in March; January is untouched
+    staged = spark.createDataFrame(
+        [(4, 4, 20250202, Decimal("9.00"), "USD", "COMPLETED", "PAID"), (20, 7, 20250315, None, None, "PLACED", None)],
+        FACT_SALES_SCHEMA,
+    )
+    merged = {r.order_id: r for r in merge_into_fact(spark, table, staged).collect()}
+    assert len(merged) == 10 and merged[4].amount == Decimal("9.00") and merged[4].currency == "AED"
+    latest = {}
+    for r in sorted(spark.read.parquet(table.manifest_path).collect(), key=lambda r: r.version):
+        latest[r.part] = r.path
+    current = latest
+    assert current[202501] == before[202501]
+    assert current[202502] != before[202502] and current[202503] != before[202503]
