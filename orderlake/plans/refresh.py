@@ -8,6 +8,7 @@
   inserted, nothing deleted), reload the customer dimension and check keys.
 * ``daily_refresh_replay``: the refresh applied every midnight over a month.
 * ``end_to_end_refresh``: ingest, rebuild Silver, refresh the star, report KPIs.
+* ``refresh_drift``: orders the incremental refresh leaves different from a rebuild.
 
 Jobs write under a fresh run folder below the shared work root unless given one. The
 fact is rewritten from itself, so it is stored by order month as a partitioned,
@@ -24,10 +25,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators import quality as Q
 from orderlake.operators import star as _star
 from orderlake.operators.maintenance import merge_upsert
 from orderlake.operators.measures import evaluate_measures
-from orderlake.operators import quality as Q
 from orderlake.operators.quality import duplicate_keys
 from orderlake.operators.silver import build_silver
 from orderlake.plans.governance import require_inputs, validate_source_schema
@@ -35,8 +36,8 @@ from orderlake.plans.ingest import Ingestion, SourceObject
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.control import ControlTables, utc_now
 from orderlake.sources.layers import read_declared, table_path
-from orderlake.sources.schemas import FACT_SALES_SCHEMA, SOURCE_SCHEMAS
 from orderlake.sources.partitioned import PartitionedTable
+from orderlake.sources.schemas import FACT_SALES_SCHEMA, SOURCE_SCHEMAS
 from orderlake.sources.sinks import create_table_as, new_run_folder, overwrite_snapshot, publish
 
 FACT_UPDATE_COLUMNS = ("amount", "order_status", "payment_status")
