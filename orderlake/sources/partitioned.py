@@ -38,6 +38,9 @@ class PartitionedTable:
         self.schema = schema
         self.part_of = part_of
         self.manifest_path = f"{self.root}/_manifest"
+        # The manifest exists from the start (an empty append creates its folder), so
+        # reads never probe a missing path.
+        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
 
     def _manifest(self, before: int) -> DataFrame:
         try:
