@@ -178,7 +178,14 @@ def approx_active_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> Da
 def approx_order_amount_quantiles(
     fact: DataFrame, customers: DataFrame, accuracy: int = 20000
 ) -> DataFrame:
-    """Approximate p50, p90 and p99 of live order amounts per segment."""
+    """Approximate p50, p90 and p99 of live order amounts per segment.
+
+    Quantiles need every amount, so the fact cannot be pre-aggregated before the join
+    to the customer dimension. A customer holding a large share of all orders makes
+    one join partition large; adaptive execution splits such a partition (skew join)
+    or broadcasts the dimension when it measures it small. The per-segment sketches are
+    then merged map-side like any partial aggregate.
+    """
     live = fact.where(is_live() & F.col("amount").isNotNull()).select("customer_id", "amount")
     joined = live.join(customers.select("customer_id", "segment"), "customer_id")
     q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
