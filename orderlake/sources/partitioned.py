@@ -38,6 +38,8 @@ class PartitionedTable:
         self.schema = schema
         self.part_of = part_of
         self.manifest_path = f"{self.root}/_manifest"
+        self._latest: dict[int, str] | None = None
+        self._top_version: int | None = None
         # The manifest exists from the start (an empty append creates its folder), so
         # reads never probe a missing path.
         spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
@@ -53,12 +55,24 @@ class PartitionedTable:
             .agg(F.max_by("path", "version").alias("path"))
         )
 
+    def _load_latest(self) -> dict[int, str]:
+        """Current folder per partition, read from the manifest once and then kept up to
+        date by this object's own writes (a table has one writer)."""
+        if self._latest is None:
+            rows = self._manifest(LATEST).collect()
+            self._latest = {r["part"]: r["path"] for r in rows}
+        return self._latest
+
     def paths(self, before: int = LATEST, parts: list[int] | None = None) -> list[str]:
         """Folders holding the table before version ``before`` (of ``parts`` only if given).
 
         One row per partition reaches the driver: a bound set by the partitioning (the
         months of the calendar, the key ranges of a state table).
         """
+        if before == LATEST:
+            latest = self._load_latest()
+            wanted = latest if parts is None else {p: latest[p] for p in parts if p in latest}
+            return list(wanted.values())
         current = self._manifest(before)
         if parts is not None:
             current = current.where(F.col("part").isin(parts))
@@ -71,11 +85,13 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def next_version(self) -> int:
-        try:
-            top = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path).agg(F.max("version")).first()[0]
-        except AnalysisException:
-            top = None
-        return int(top or 0) + 1
+        if self._top_version is None:
+            try:
+                log = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+                self._top_version = int(log.agg(F.max("version")).first()[0] or 0)
+            except AnalysisException:
+                self._top_version = 0
+        return self._top_version + 1
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """Distinct partitions of ``rows`` (bounded by the partitioning)."""
@@ -102,4 +118,7 @@ class PartitionedTable:
         entries = [(version, p, f"{folder}/part={p}") for p in written]
         if entries:
             self.spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
+        if self._latest is not None:
+            self._latest.update({p: path for _, p, path in entries})
+        self._top_version = max(self._top_version or 0, version)
         return written
