@@ -154,3 +154,31 @@ def test_reports_over_materialized_silver_match(spark, data_root, scratch):
     a = R.revenue_by_segment(derived.fact, derived.dim_customer).collect()
     b = R.revenue_by_segment(stored.fact, stored.dim_customer).collect()
     assert a == b
+
+
+def test_latest_per_key_matches_brute_force_with_ties_and_nulls(spark):
+    from orderlake.operators.dedup import latest_per_key
+
+    rng = random.Random(17)
+    base = _dt.datetime(2026, 6, 1)
+    # made-up versions for the test: few timestamps so ties are common, NULLs in the tiebreak columns
+    rows = [
+        (
+            rng.randrange(30),
+            base + _dt.timedelta(hours=rng.randrange(3)),
+            rng.choice([None, "a", "b", "B", " b"]),
+            rng.choice([None, 1, 2, 3]),
+        )
+        for _ in range(600)
+    ]
+    df = spark.createDataFrame(rows, "k long, updated_at timestamp_ntz, s string, n int").repartition(6)
+    got = {r.k: tuple(r) for r in latest_per_key(df, ["k"]).collect()}
+
+    def rank(row):
+        return tuple((0,) if v is None else (1, v) for v in row[1:])
+
+    expected = {}
+    for row in rows:
+        if row[0] not in expected or rank(row) > rank(expected[row[0]]):
+            expected[row[0]] = row
+    assert got == expected
