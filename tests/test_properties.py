@@ -182,3 +182,16 @@ def test_latest_per_key_matches_brute_force_with_ties_and_nulls(spark):
         if row[0] not in expected or rank(row) > rank(expected[row[0]]):
             expected[row[0]] = row
     assert got == expected
+
+
+def test_preaggregated_measures_equal_join_then_aggregate(spark, data_root):
+    from orderlake.operators.measures import PARTS, Dimension, evaluate_measures
+
+    w = Warehouse(spark, f"{data_root}/odd")
+    names = ["total_revenue", "paid_revenue", "order_count", "cancelled_orders", "cancellation_rate"]
+    customers = w.dim_customer.select("customer_id", F.rtrim("country").alias("country"))
+    fast = evaluate_measures(w.fact, names, by=["country"], dims=[Dimension(customers, "customer_id", ("country",))])
+    joined = w.fact.join(customers, "customer_id", "left")
+    slow = evaluate_measures(joined, names, by=["country"])
+    assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, slow.collect()), key=repr)
+    assert set(PARTS) == {"live_amount", "paid_amount", "live_rows", "cancelled_rows"}
