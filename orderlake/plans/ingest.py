@@ -347,3 +347,32 @@ def replay_incremental(
         "watermark_from",
         F.col("rows_written").alias("rows_landed"),
     )
+
+
+def replay_run_by_run(
+    ingestion: Ingestion,
+    obj: SourceObject,
+    first_hi,
+    runs: int,
+    step: _dt.timedelta = _dt.timedelta(days=1),
+) -> DataFrame:
+    """Runs ``runs`` scheduled incremental loads one after another.
+
+    Each run reads the stored mark, lands its batch, commits its upper bound and appends
+    its audit row before the next run starts; a run therefore scans the source once,
+    with its interval pushed into the scan. Returns ``run_as_of, watermark_from,
+    rows_landed`` per run, like :func:`replay_incremental`.
+    """
+    first = _as_datetime(first_hi)
+    run_id = str(uuid.uuid4())
+    for k in range(runs):
+        ingestion.ingest_object(obj, first + k * step, f"{run_id}-{k + 1}")
+    return (
+        ingestion.control.audit_log()
+        .where(F.col("pipeline_run_id").startswith(run_id))
+        .select(
+            F.col("watermark_to").alias("run_as_of"),
+            "watermark_from",
+            F.col("rows_written").alias("rows_landed"),
+        )
+    )

@@ -100,9 +100,18 @@ def replay_incremental_loads(
     object_name: str = "orders",
     first_hi="2025-01-02 00:00:00",
     runs: int = 546,
+    backfill: bool = True,
 ) -> DataFrame:
-    """Daily incremental loads of one object from the seed mark over the whole history,
-    as one backfill; returns ``run_as_of, watermark_from, rows_landed`` per run."""
+    """Daily incremental loads of one object from the seed mark over the whole history;
+    returns ``run_as_of, watermark_from, rows_landed`` per run.
+
+    By default the runs are landed as one backfill (one scan of the source, one batch
+    folder per run, then one commit and audit row per run in schedule order).
+    ``backfill=False`` runs them one after another, each committing its mark before
+    the next starts. Both land the same rows in the same batches.
+    """
     ingestion = new_lake(spark, data_dir, f"replay-{object_name}", seed_marks=False)
     obj = config_object(spark, data_dir, object_name)
+    if not backfill:
+        return I.replay_run_by_run(ingestion, obj, first_hi, runs, step=_dt.timedelta(days=1))
     return I.replay_incremental(ingestion, obj, first_hi, runs, step=_dt.timedelta(days=1))

@@ -195,3 +195,12 @@ def test_preaggregated_measures_equal_join_then_aggregate(spark, data_root):
     slow = evaluate_measures(joined, names, by=["country"])
     assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, slow.collect()), key=repr)
     assert set(PARTS) == {"live_amount", "paid_amount", "live_rows", "cancelled_rows"}
+
+
+def test_backfill_equals_run_by_run_replay(spark, data_root):
+    folder = f"{data_root}/odd"
+    args = dict(first_hi="2026-06-20 00:00:00", runs=12)
+    backfill = loading.replay_incremental_loads(spark, folder, **args).collect()
+    stepwise = loading.replay_incremental_loads(spark, folder, backfill=False, **args).collect()
+    assert sorted(map(tuple, backfill)) == sorted(map(tuple, stepwise))
+    assert len(backfill) == 12
