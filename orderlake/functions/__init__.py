@@ -7,6 +7,7 @@ from orderlake.functions.columns import (
     is_paid,
     mask_email,
     random_below,
+    rstrip_spaces,
     safe_ratio,
     strip_spaces,
     ts_lit,
@@ -19,6 +20,7 @@ __all__ = [
     "is_paid",
     "mask_email",
     "random_below",
+    "rstrip_spaces",
     "safe_ratio",
     "strip_spaces",
     "ts_lit",

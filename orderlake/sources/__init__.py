@@ -6,6 +6,7 @@ from orderlake.sources.layers import (
     EmptyInputError,
     MissingInputError,
     SchemaMismatchError,
+    open_input,
     read_all_bronze,
     read_bronze,
     read_declared,
@@ -16,6 +17,7 @@ from orderlake.sources.layers import (
     schema_problems,
     table_path,
 )
+from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.schemas import ENTITIES, PRIMARY_KEYS, SOURCE_SCHEMAS
 from orderlake.sources.sinks import (
     append_batch,
@@ -36,12 +38,14 @@ __all__ = [
     "EmptyInputError",
     "MissingInputError",
     "PRIMARY_KEYS",
+    "PartitionedTable",
     "SOURCE_SCHEMAS",
     "SchemaMismatchError",
     "append_batch",
     "create_table_as",
     "insert_rows",
     "materialize",
+    "open_input",
     "new_run_folder",
     "overwrite_snapshot",
     "publish",
