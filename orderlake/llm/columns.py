@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,3 +26,19 @@ def add_struct_fields(df: DataFrame, value: Column, schema: StructType) -> DataF
 def lower_ascii(text: Column) -> Column:
     """``text`` with only A-Z lower-cased, so that no other character changes."""
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where ``use`` reads it in a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
+def computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` plus ``columns``, kept from being folded into later expressions.
+
+    Spark would otherwise compute a column anew in each place that reads it.
+    """
+    value = F.explode(F.array(F.struct(*(c.alias(name) for name, c in columns.items()))))
+    return df.select("*", value.alias("__computed")).select(
+        *(F.col(f"`{c}`") for c in df.columns), "__computed.*"
+    )

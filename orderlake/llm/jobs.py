@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import license_scan, quality_classifier, toxicity, url_filter
+from orderlake.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    license_scan,
+    quality_classifier,
+    quality_rules,
+    near_duplicates,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
 from orderlake.llm.learning import hash_fold, labelled_texts
 
 #: Hosts and path starts that crawled pages are judged by.
@@ -80,3 +93,59 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every crawled page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def tokenizer_ranks(spark: SparkSession, folder: str | None = None) -> dict[bytes, int]:
+    """The multilingual byte-level vocabulary in ``folder``, by default ``$TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return bpe.read_ranks(spark, f"{folder}/byte_bpe_multi_50k.tiktoken")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the decoded bytes."""
+    ranks = tokenizer_ranks(spark)
+    encoded = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return bpe.decode(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules and the verdict on every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality_rules.judge_quality(docs, ["doc_id"]).drop("lang")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, copied or with other names and numbers."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.find_leaks(docs, _table(spark, data_dir, "benchmark"), ["doc_id"])
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing repeated 200-byte strings leaves of every document, as a digest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-copies that each document belongs to, and its number of links."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.join_similar(docs).select("doc_id", "class_id", "n_links")
