@@ -118,7 +118,11 @@ UNIQUE, REPEATED, SPEAKS, SILENT = range(4)
 
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """Answers to all questions about one range of ranks."""
+    """Answers to all questions about one range of ranks.
+
+    Chunks are sorted, as a rerun must name the same place to speak for a stretch.
+    """
+    asked = asked.sort_values("chunk")
     ranks = np.concatenate([np.frombuffer(b, np.uint64) for b in asked["ranks"]])
     repeated = np.concatenate([np.frombuffer(b, bool) for b in asked["repeated"]])
     wholes = np.concatenate([np.frombuffer(b, np.uint64) for b in asked["wholes"]])
