@@ -81,6 +81,4 @@ def random_below(n: int, seed: int, *cols: Column | str, salt: int = 0) -> Colum
     The value depends only on the row's columns, the seed and the salt, so a task that
     is re-run after an executor loss draws exactly the same numbers.
     """
-    return F.pmod(F.xxhash64(*[_col(c) for c in cols], F.lit(seed), F.lit(salt)), F.lit(n)).cast(
-        "int"
-    )
+    return F.pmod(F.xxhash64(*[_col(c) for c in cols], F.lit(seed), F.lit(salt)), F.lit(n).cast("long"))

@@ -90,7 +90,8 @@ def rows_missed_by_watermark(marks: list, tables: Mapping[str, DataFrame]) -> Da
         wm = ts_lit(mark["last_watermark"])
         parts.append(
             tables[name]
-            .agg(F.count_if((F.col("created_at") > wm) & (F.col("updated_at") <= wm)).alias("missed_rows"))
+            .where((F.col("created_at") > wm) & (F.col("updated_at") <= wm))
+            .agg(F.count("*").alias("missed_rows"))
             .select(F.lit(name).alias("object_name"), F.col("missed_rows").cast("long"))
         )
     return union_all(*parts)
@@ -123,3 +124,26 @@ def load_backlog(marks: list, tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return union_all(*parts)
+
+
+def late_landed_versions(feed: DataFrame) -> DataFrame:
+    """How many versions landed after a newer one of the same record, per object and day.
+
+    A watermark on ``updated_at`` misses such rows. ``late_rows`` counts them among the day's
+    ``landed_rows``; ``max_delay_seconds`` is the longest time one took from its update to landing.
+    """
+    earlier = (
+        "max(updated_at) OVER (PARTITION BY object_name, row_id ORDER BY landed_at "
+        "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
+    )
+    late = F.coalesce(F.col("updated_at") < F.col("newest_before"), F.lit(False))
+    micros = lambda c: F.timestamp_diff("MICROSECOND", ts_lit("1970-01-01 00:00:00"), F.col(c))
+    return (
+        feed.withColumn("newest_before", F.expr(earlier))
+        .groupBy("object_name", F.to_date("landed_at").alias("landed_day"))
+        .agg(
+            F.count("*").alias("landed_rows"),
+            F.count_if(late).alias("late_rows"),
+            F.max(F.when(late, (micros("landed_at") - micros("updated_at")) / 1e6)).alias("max_delay_seconds"),
+        )
+    )

@@ -19,6 +19,7 @@ from orderlake.operators import security as S
 from orderlake.plans import ingest as I
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.layers import (
+    landed_schemas,
     EmptyInputError,
     SchemaMismatchError,
     bronze_table_name,
@@ -110,14 +111,17 @@ VALIDATION_SCHEMA = T.StructType(
 
 
 def validate_source_schema(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
-    """Each Bronze table's file schema against its declaration: missing and mistyped
-    column names. Only file footers are read. With ``fail=True`` the first table that
+    """The schema of every batch of each Bronze table against its declaration: column names
+    missing or mistyped in any batch. Only file footers are read. With ``fail=True`` the first table that
     is not ok raises, naming its first missing (or mistyped) column."""
     rows = []
     for entity in ENTITIES:
         name = bronze_table_name(entity)
-        actual = spark.read.parquet(table_path(data_dir, name)).schema
-        missing, mistyped = schema_problems(actual, SOURCE_SCHEMAS[entity])
+        found = [
+            schema_problems(schema, SOURCE_SCHEMAS[entity])
+            for schema in landed_schemas(spark.read.parquet(table_path(data_dir, name)))
+        ]
+        missing, mistyped = (sorted({c for problems in found for c in problems[k]}) for k in (0, 1))
         rows.append((name, missing, mistyped, not missing and not mistyped))
         if fail and (missing or mistyped):
             column = (missing or mistyped)[0]
@@ -170,6 +174,11 @@ def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.load_backlog(marks, w.bronze)
 
 
+def late_landed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per object and day that landed after a newer version of the same record."""
+    return A.late_landed_versions(Warehouse(spark, data_dir).table("change_feed"))
+
+
 # -- control tables ---------------------------------------------------------------------------
 def enabled_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects an ingestion run must load, with the normalised load type."""

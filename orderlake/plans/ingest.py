@@ -53,7 +53,7 @@ def enabled_sources(config: DataFrame) -> DataFrame:
 def seed_watermarks(config: DataFrame) -> DataFrame:
     """Initial marks for every incremental object, enabled or not: the first load of
     each then copies its whole history."""
-    return config.where(normalized_load_type() == INCREMENTAL).select(
+    return config.where(F.upper(F.rtrim("load_type")) == INCREMENTAL).select(
         "object_name",
         ts_lit(SEED_WATERMARK).alias("last_watermark"),
         F.lit("SEEDED").alias("last_run_status"),

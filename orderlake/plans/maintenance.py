@@ -17,6 +17,7 @@ from orderlake.operators import quality as Q
 from orderlake.operators import synth
 from orderlake.operators.maintenance import assign_keys, sample_n, update_where
 from orderlake.plans.warehouse import Warehouse
+from orderlake.sources.sinks import new_run_folder
 
 
 def derive_payments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -62,9 +63,13 @@ def assign_surrogate_keys(
 
 def generate_retail(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Generates a synthetic source at the scale of the landed one (its customer count
-    over 200) and reports rows and dangling references per generated table."""
+    over 200), stores its tables and reports rows and dangling references of each."""
     customers = Warehouse(spark, data_dir).bronze["customers"].select("customer_id").distinct().count()
     tables = synth.generate_retail(spark, max(customers, 1) / synth.CUSTOMERS_PER_SCALE, seed)
+    folder = new_run_folder(spark, "synthetic-retail")
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+        tables[name] = spark.read.parquet(f"{folder}/{name}.parquet")
     counts = Q.table_row_counts(tables)
     dangling = (
         Q.orphan_references(tables)

@@ -432,6 +432,12 @@ LEFT JOIN bronze_{t} b ON b.created_at > w.last_watermark AND b.updated_at <= w.
 WHERE w.object_name = '{t}' GROUP BY w.object_name"""
         for t in ("customers", "products", "orders", "order_items", "payments")
     ),
+    "late_landed_versions": """SELECT object_name, CAST(landed_at AS DATE) AS landed_day,
+  count(*) AS landed_rows, count(*) FILTER (late) AS late_rows,
+  max(epoch_us(landed_at) - epoch_us(updated_at)) FILTER (late) / 1000000.0 AS max_delay_seconds
+FROM (SELECT *, EXISTS (SELECT 1 FROM change_feed n WHERE n.object_name = f.object_name
+    AND n.row_id = f.row_id AND n.updated_at > f.updated_at AND n.landed_at < f.landed_at) AS late
+  FROM change_feed f) GROUP BY 1, 2""",
     "load_backlog": "\nUNION ALL\n".join(
         f"""SELECT w.object_name, w.last_watermark, count(b.updated_at) AS pending_rows,
   max(b.updated_at) AS newest_update,
@@ -444,7 +450,7 @@ WHERE w.object_name = '{t}' GROUP BY w.object_name, w.last_watermark"""
     "enabled_sources": """SELECT object_name, source_table, target_path, upper(trim(load_type)) AS load_type,
 watermark_column FROM source_config WHERE enabled""",
     "seed_watermarks": f"""SELECT object_name, {SEED} AS last_watermark, 'SEEDED' AS last_run_status,
-'initial-seed' AS last_run_id FROM source_config WHERE upper(trim(load_type)) = 'INCREMENTAL'""",
+'initial-seed' AS last_run_id FROM source_config WHERE upper(rtrim(load_type, ' ')) = 'INCREMENTAL'""",
     "commit_watermark": f"""SELECT w.object_name,
   CASE WHEN c.object_name IS NOT NULL THEN {REFRESH_AS_OF} ELSE w.last_watermark END AS last_watermark,
   CASE WHEN c.object_name IS NOT NULL THEN 'SUCCESS' ELSE w.last_run_status END AS last_run_status,

@@ -7,6 +7,8 @@ presence of rows first and raise an error that names the column or the path.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,14 +53,31 @@ def schema_problems(actual: T.StructType, declared: T.StructType) -> tuple[list[
     return missing, mistyped
 
 
-def require_schema(df: DataFrame, declared: T.StructType, what: str = "input") -> DataFrame:
-    """Fails naming the first missing (then mistyped) declared column; returns ``df``."""
-    missing, mistyped = schema_problems(df.schema, declared)
+def require_schema(actual: T.StructType, declared: T.StructType, what: str = "input") -> None:
+    """Fails naming the first missing (then mistyped) declared column."""
+    missing, mistyped = schema_problems(actual, declared)
     if missing:
         raise SchemaMismatchError(f"{what}: missing column '{missing[0]}' (all missing: {missing})")
     if mistyped:
         raise SchemaMismatchError(f"{what}: column '{mistyped[0]}' has the wrong type")
-    return df
+
+
+def landed_schemas(df: DataFrame) -> list[T.StructType]:
+    """The schema of every landed batch of a Parquet table.
+
+    One write has one schema, so one file of each folder is looked at (its footer only). A later
+    batch with a renamed column would otherwise be read as NULLs.
+    """
+    one_of_each = {path.rpartition("/")[0]: path for path in sorted(df.inputFiles())}
+    if len(one_of_each) < 2:
+        return [df.schema]
+    read = df.sparkSession.read
+    with ThreadPoolExecutor(8) as pool:
+        found = list(pool.map(lambda path: read.parquet(path).schema, one_of_each.values()))
+    # Columns taken from folder names are not in the files.
+    own = {f.name for schema in found for f in schema.fields}
+    folders = [f for f in df.schema.fields if f.name not in own]
+    return [T.StructType([*schema.fields, *folders]) for schema in found]
 
 
 def _open(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -100,7 +119,8 @@ def read_declared(
     never sees extra columns. Projection and filters still reach the Parquet scan.
     """
     df = require_input(spark, path, **options) if require_rows else _open(spark, path, **options)
-    require_schema(df, declared, what or path)
+    for schema in landed_schemas(df):
+        require_schema(schema, declared, what or path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 

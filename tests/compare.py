@@ -17,6 +17,7 @@ TABLES = (
     "source_config",
     "watermark_control",
     "load_audit",
+    "change_feed",
 )
 
 

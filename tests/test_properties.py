@@ -100,10 +100,30 @@ def test_generated_source_has_valid_references(spark):
     totals = reports.order_totals(orders, items)
     off = payments.join(totals, "order_id").where(F.col("amount") != F.col("item_total")).count()
     assert off == 0
+    for table in tables.values():
+        assert table.where("updated_at < created_at OR updated_at > '2026-07-01'").count() == 0
     again = synth.generate_retail(spark, 1.0, seed=11)["orders"].collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, orders.collect()))
 
 
+def test_random_draws_reach_beyond_32_bits(spark):
+    from orderlake.functions.columns import random_below
+
+    top = spark.range(100).select(F.max(random_below(1 << 40, 1, "id"))).first()[0]
+    assert 1 << 31 < top < 1 << 40
+
+
+def test_late_version_is_counted_once_it_lands_after_a_newer_one(spark):
+    from orderlake.operators.audit import late_landed_versions
+
+    day = _dt.datetime(2026, 6, 1)
+    at = lambda hours: day + _dt.timedelta(hours=hours)
+    # made-up landings for the test: version 1 of record 7 lands after version 2; equal stamps do not count
+    rows = [("orders", 7, at(2), at(3)), ("orders", 7, at(1), at(5)), ("orders", 7, at(2), at(6)), ("orders", 8, at(1), at(5))]
+    feed = spark.createDataFrame(rows, "object_name string, row_id long, updated_at timestamp_ntz, landed_at timestamp_ntz")
+    assert [tuple(r)[2:] for r in late_landed_versions(feed).collect()] == [(4, 1, 4 * 3600.0)]
+
+
 def test_derived_payments_follow_line_totals(spark, data_root):
     folder = f"{data_root}/sf0.001"
     w = Warehouse(spark, folder)

@@ -128,3 +128,16 @@ def test_fact_merge_rewrites_only_touched_months(spark, scratch):
     current = latest
     assert current[202501] == before[202501]
     assert current[202502] != before[202502] and current[202503] != before[202503]
+
+
+def test_column_renamed_in_a_later_batch_fails_by_name(spark, scratch):
+    from orderlake.sources.layers import SchemaMismatchError, read_bronze
+
+    order = (1, 1, T("2026-01-01 00:00:00"), "PLACED", T("2026-01-01 00:00:00"), T("2026-01-01 00:00:00"))
+    orders = spark.createDataFrame([order], SOURCE_SCHEMAS["orders"])
+    table = f"{scratch}/bronze_orders.parquet"
+    orders.write.parquet(f"{table}/batch=1")
+    assert read_bronze(spark, scratch, "orders").count() == 1
+    orders.withColumnRenamed("status", "state").write.parquet(f"{table}/batch=2")
+    with pytest.raises(SchemaMismatchError, match="status"):
+        read_bronze(spark, scratch, "orders")
