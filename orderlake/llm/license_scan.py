@@ -54,9 +54,7 @@ PHRASES = (
 
 #: Opening or naming sentences of common licences, matched by the words they share.
 NOTICES = (
-    Template("gpl-3", "licensed under the gnu general public license version 3"),
-    Template("gpl-2", "licensed under the gnu general public license version 2"),
-    Template("lgpl", "gnu lesser general public license"),
+    Template("gpl", "gnu general public license"),
     Template(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this "
@@ -172,7 +170,8 @@ def word_counts(docs: DataFrame, text: str, vocabulary: set[str]) -> dict[str, i
         for batch in batches:
             for value in batch.iloc[:, 0]:
                 total.update(w for w in words_of(value) if w in vocabulary)
-        yield pd.DataFrame({"word": list(total), "n": list(total.values())})
+        if total:
+            yield pd.DataFrame({"word": list(total), "n": list(total.values())})
 
     counted = docs.select(F.col(f"`{text}`").alias("text")).mapInPandas(count, "word string, n long")
     return {r.word: r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
