@@ -9,6 +9,7 @@ document labels teaches the sentence model which sentences are to blame.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -71,37 +72,40 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the sentence model to document labels by Adam steps over all given texts."""
     vocabulary: dict[str, int] = {}
-    ids, sentence, owner, n = [], [], [], 0
+    ids, sizes, owner = [], [], []
     for d, text in enumerate(texts):
         words, numbers = _sentences(text)
         if words:
-            present, numbers = np.unique(numbers, return_inverse=True)
+            lengths = np.unique(numbers, return_counts=True)[1]
             ids.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], np.int32))
-            sentence.append(numbers + n)
-            owner.append(np.full(len(present), d))
-            n += len(present)
-    weights, bias = np.zeros(BUCKETS), -6.0
+            sizes.append(lengths)
+            owner.append(np.full(len(lengths), d))
+    w, first, second = np.zeros(BUCKETS + 1), 0.0, 0.0
+    w[-1] = -6.0
     if not ids:
-        return ToxicityModel(weights, bias)
-    ids, sentence, owner = np.concatenate(ids), np.concatenate(sentence), np.concatenate(owner)
-    features = [_features(word) for word in vocabulary]
-    word = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    used, feature = np.unique(np.concatenate(features), return_inverse=True)
-    w, first, second = np.zeros(len(used) + 1), 0.0, 0.0
-    w[-1] = bias
+        return ToxicityModel(w[:-1], float(w[-1]))
+    ids, sizes, owner = np.concatenate(ids), np.concatenate(sizes), np.concatenate(owner)
+    starts = np.cumsum(sizes) - sizes
+    # Compact arrays, as the driver holds the features of every word of the sample.
+    feature, widths = array("i"), array("i")
+    for word in vocabulary:
+        found = _features(word)
+        feature.extend(found)
+        widths.append(len(found))
+    feature, widths = np.array(feature), np.array(widths)
+    firsts = np.cumsum(widths) - widths
     for step in range(1, epochs + 1):
-        by_word = np.bincount(word, w[feature], len(features))
-        p = sigmoid(np.bincount(sentence, by_word[ids], n) + w[-1])
+        by_word = np.add.reduceat(w[feature], firsts)
+        p = sigmoid(np.add.reduceat(by_word[ids], starts) + w[-1])
         harmless = np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-12)), len(texts))
         toxic = np.maximum(-np.expm1(harmless), 1e-9)
         blame = np.where(labels > 0, -np.exp(harmless) / toxic, 1.0)[owner] * p
-        to_word = np.bincount(ids, blame[sentence], len(features))
-        slope = np.append(np.bincount(feature, to_word[word], len(used)), blame.sum()) / len(texts)
+        to_word = np.bincount(ids, np.repeat(blame, sizes), len(vocabulary))
+        slope = np.append(np.bincount(feature, np.repeat(to_word, widths), BUCKETS), blame.sum()) / len(texts)
         slope[:-1] += decay * w[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         w -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    weights[used] = w[:-1]
-    return ToxicityModel(weights, float(w[-1]))
+    return ToxicityModel(w[:-1], float(w[-1]))
 
 
 def score_toxicity(
