@@ -2,7 +2,7 @@
 
 One run reads the enabled objects from the source configuration and loads each one:
 
-* FULL objects are copied whole and replace their Bronze folder.
+* FULL objects are copied whole and replace their Bronze snapshot once the copy is complete.
 * INCREMENTAL objects copy the rows with ``lo < watermark column <= hi``, where ``lo``
   is the stored mark and ``hi`` is captured once, before copying. The slice lands as its
   own batch folder named after ``lo``, so a retry of the same interval replaces a
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import ts_lit
 from orderlake.sources.control import ControlTables, reserve_commit_seqs, utc_now
 from orderlake.sources.schemas import SEED_WATERMARK
-from orderlake.sources.sinks import batch_folder_name, write_counted
+from orderlake.sources.sinks import batch_folder_name, replace_snapshot, write_counted
 
 FULL = "FULL"
 INCREMENTAL = "INCREMENTAL"
@@ -173,7 +173,7 @@ class Ingestion:
                 rows_read = write_counted(extract_incremental(source, obj.watermark_column, lo, hi), path)
             elif obj.load_type == FULL:
                 path = self.target(obj)
-                rows_read = write_counted(extract_full(source), path)
+                rows_read = replace_snapshot(extract_full(source), path)
             else:
                 raise ValueError(f"{obj.object_name}: unknown load type {obj.load_type!r}")
             rows_written = self.spark.read.parquet(path).count()

@@ -82,15 +82,12 @@ def ingest_incremental_object(
 
 
 def ingest_full_object(
-    spark: SparkSession, data_dir: str, object_name: str = "order_items", runs: int = 2
+    spark: SparkSession, data_dir: str, object_name: str = "order_items"
 ) -> DataFrame:
-    """Full load of one object, run ``runs`` times into the same lake; returns the landed
-    snapshot, which a second run replaces rather than doubles."""
+    """Full load of one object; returns the landed snapshot."""
     ingestion = new_lake(spark, data_dir, f"ingest-{object_name}")
     obj = config_object(spark, data_dir, object_name)
-    result = None
-    for _ in range(runs):
-        result = ingestion.ingest_object(obj, None, str(uuid.uuid4()))
+    result = ingestion.ingest_object(obj, None, str(uuid.uuid4()))
     return read_declared(spark, result.landed_path, SOURCE_SCHEMAS[object_name], object_name)
 
 

@@ -67,10 +67,6 @@ class ControlTables:
         # other's files. Loads run in parallel threads, so control writes take turns.
         self._lock = threading.RLock()
         self._next_audit_id: int | None = None
-        # Both logs exist from the start (an empty append creates a folder), so reads
-        # never probe a missing path.
-        for path, schema in ((self.watermark_path, WATERMARK_LOG_SCHEMA), (self.audit_path, AUDIT_SCHEMA)):
-            spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     # -- watermarks -------------------------------------------------------------------
     def seed_watermarks(self, marks: DataFrame) -> None:

@@ -40,9 +40,6 @@ class PartitionedTable:
         self.manifest_path = f"{self.root}/_manifest"
         self._latest: dict[int, str] | None = None
         self._top_version: int | None = None
-        # The manifest exists from the start (an empty append creates its folder), so
-        # reads never probe a missing path.
-        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(self.manifest_path)
 
     def _manifest(self, before: int) -> DataFrame:
         try:
@@ -102,12 +99,13 @@ class PartitionedTable:
         records those partitions in the manifest and returns them.
 
         ``rows`` must hold every row of each partition it touches: a written partition
-        replaces that partition's earlier version whole.
+        replaces that partition's earlier version whole. Rows are gathered by partition
+        first, or every task would write a file into each; large partitions are split and
+        small ones share a task.
         """
         folder = f"{self.root}/v={version:012d}"
-        rows.select(*self.schema.fieldNames(), self.part_of().alias("part")).write.mode("overwrite").partitionBy(
-            "part"
-        ).parquet(folder)
+        tagged = rows.select(*self.schema.fieldNames(), self.part_of().alias("part"))
+        tagged.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(folder)
         written = [
             r[0]
             for r in self.spark.read.schema(T.StructType([T.StructField("part", T.LongType())]))

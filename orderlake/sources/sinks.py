@@ -46,11 +46,43 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark).rstrip('/')}/runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back.
+
+    The planner then knows its real size and broadcasts it where it is small.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
-    """Replaces the folder at ``path`` with a full snapshot (full loads, rebuilds)."""
+    """Replaces the folder at ``path`` with a rebuilt table."""
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_snapshot(df: DataFrame, path: str) -> int:
+    """Replaces the full load at ``path`` once the new one is complete; returns its rows.
+
+    All rows land in one partition of the folder, which Spark swaps when the write
+    commits, so a load that fails midway leaves the previous snapshot readable.
+    """
+    obs = Observation()
+    (
+        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .withColumn("snapshot", F.lit("full"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot")
+        .parquet(path)
+    )
+    rows = int(obs.get["rows"])
+    if not rows:
+        # Without rows there is no partition to swap, and the old one must still go.
+        df.limit(0).write.mode("overwrite").parquet(path)
+    return rows
+
+
 def batch_folder_name(watermark_from: str | _dt.datetime) -> str:
     """Batch folder named after the interval's lower bound, so a retry replaces it."""
     text = str(watermark_from).replace("-", "").replace(":", "").replace(" ", "T")

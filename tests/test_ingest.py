@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import loading
-from orderlake.plans.ingest import Ingestion
+from orderlake.plans.ingest import Ingestion, SourceObject
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.control import ControlTables
 
@@ -49,6 +49,30 @@ def test_run_with_a_renamed_source_column_audits_and_fails(spark, data_root, scr
     assert str(marks["orders"].last_watermark) == "2026-07-01 00:00:00"
 
 
+def test_full_load_replaces_the_snapshot_only_when_complete(spark, scratch):
+    source = {"rows": spark.range(100)}
+    ingestion = Ingestion(spark, scratch, lambda obj: source["rows"])
+    obj = SourceObject("numbers", "shop.numbers", "bronze/numbers", "FULL", None)
+
+    def landed() -> int:
+        return spark.read.parquet(ingestion.target(obj)).select("id").count()
+
+    for _ in range(2):
+        ingestion.ingest_object(obj, None, "run")
+        assert landed() == 100
+    # made-up source that breaks after most of its rows were copied
+    source["rows"] = spark.range(50).select(
+        F.when(F.col("id") == 49, F.raise_error(F.lit("source went away")).cast("long")).otherwise(F.col("id")).alias("id")
+    )
+    with pytest.raises(Exception, match="source went away"):
+        ingestion.ingest_object(obj, None, "run")
+    assert landed() == 100
+    for rows in (0, 7):
+        source["rows"] = spark.range(rows)
+        ingestion.ingest_object(obj, None, "run")
+        assert landed() == rows
+
+
 def test_incremental_run_then_nothing_new(spark, data_root):
     folder = f"{data_root}/sf0.001"
     ingestion = loading.new_lake(spark, folder, "twice")
