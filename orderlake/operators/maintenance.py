@@ -15,33 +15,16 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import ts_lit
 from orderlake.sources.sinks import work_root
 
-# A staged source up to this many rows is broadcast to the merge; beyond it both sides
-# are shuffled by key. At a few hundred bytes per fact row this stays far below the
-# memory of one executor.
-MERGE_BROADCAST_ROWS = 2_000_000
-
 
 class DuplicateKeyError(ValueError):
     """A merge source holds a key more than once."""
 
 
-def source_profile(source: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """Rows of ``source`` and the largest number of rows sharing one key, in one job."""
-    row = (
-        source.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.max("n"), F.lit(0)).alias("widest"))
-        .first()
-    )
-    return int(row["rows"]), int(row["widest"])
-
-
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
     update_cols: Sequence[str],
-    broadcast_rows: int = MERGE_BROADCAST_ROWS,
 ) -> DataFrame:
     """``MERGE``: matched rows take ``update_cols`` from the source, NULLs included; new
     keys are inserted whole; target rows absent from the source stay; nothing is deleted.
@@ -49,28 +32,17 @@ def merge_upsert(
     Duplicate source keys raise :class:`DuplicateKeyError`. Merging the same source
     twice gives the same rows.
 
-    The source's size is measured first. A source within ``broadcast_rows`` is
-    broadcast: the target is then streamed through a hash join and never shuffled, which
-    is the common case of a small daily change set against a large fact. A larger source
-    falls back to a full outer join that shuffles both sides by key.
+    Pass a source that is stored: Spark then knows its size and broadcasts a small change
+    set, so the target is streamed through hash joins and never shuffled.
     """
     keys = list(keys)
-    rows, widest = source_profile(source, keys)
-    if widest > 1:
+    if not source.groupBy(*keys).count().where("count > 1").isEmpty():
         raise DuplicateKeyError(f"merge source holds duplicate keys on {keys}")
     columns = target.columns
-    if rows <= broadcast_rows:
-        return _merge_broadcast(target, source, keys, update_cols, columns)
-    return _merge_shuffled(target, source, keys, update_cols, columns)
-
-
-def _merge_broadcast(target, source, keys, update_cols, columns) -> DataFrame:
-    src = F.broadcast(
-        source.select(
-            *keys,
-            *[F.col(c).alias(f"_src_{c}") for c in update_cols],
-            F.lit(True).alias("_matched"),
-        )
+    src = source.select(
+        *keys,
+        *[F.col(c).alias(f"_src_{c}") for c in update_cols],
+        F.lit(True).alias("_matched"),
     )
     kept = target.join(src, keys, "left").select(
         *[
@@ -80,38 +52,34 @@ def _merge_broadcast(target, source, keys, update_cols, columns) -> DataFrame:
             for c in columns
         ]
     )
-    matched_keys = target.select(*keys).join(F.broadcast(source.select(*keys)), keys, "left_semi")
+    matched_keys = target.select(*keys).join(source.select(*keys), keys, "left_semi")
     inserted = source.join(matched_keys, keys, "left_anti").select(*columns)
     return kept.unionByName(inserted)
 
 
-def _merge_shuffled(target, source, keys, update_cols, columns) -> DataFrame:
-    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in columns if c not in keys], F.lit(True).alias("_in_t"))
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in columns if c not in keys], F.lit(True).alias("_in_s"))
-    joined = t.join(s, keys, "full_outer")
-    out = []
-    for c in columns:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in update_cols:
-            out.append(F.when(F.col("_in_s"), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
-        else:
-            out.append(F.when(F.col("_in_t"), F.col(f"_t_{c}")).otherwise(F.col(f"_s_{c}")).alias(c))
-    return joined.select(*out)
-
-
 def update_where(
     df: DataFrame,
     predicate: Column,
     assignments: Mapping[str, Column],
+    limit: int | None = None,
+    key: str | None = None,
 ) -> DataFrame:
     """Bulk conditional update: where ``predicate`` holds, set the assigned columns.
 
     One projection of ``when(predicate, new).otherwise(old)`` per assigned column; the
-    predicate is evaluated once per row against the old values.
+    predicate is evaluated once per row against the old values. With ``limit``, only the
+    matching rows with the ``limit`` smallest values of the unique column ``key`` change.
     """
     flag = "_update_hit"
-    flagged = df.withColumn(flag, F.coalesce(predicate, F.lit(False)))
+    if limit is None:
+        flagged = df.withColumn(flag, F.coalesce(predicate, F.lit(False)))
+    else:
+        if key is None:
+            raise ValueError("a capped update needs the key that decides which rows come first")
+        first = df.where(predicate).select(key).orderBy(key).limit(limit)
+        # At most ``limit`` keys, so every executor can hold them.
+        hits = F.broadcast(first.withColumn(flag, F.lit(True)))
+        flagged = df.join(hits, key, "left")
     return flagged.select(
         *[
             F.when(F.col(flag), assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)

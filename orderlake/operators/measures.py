@@ -18,29 +18,56 @@ per map task before any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.columns import is_cancelled, is_live, is_paid, safe_ratio
+from orderlake.functions.columns import is_cancelled, is_live, is_paid, rstrip_spaces, safe_ratio
 
 REVENUE = T.DecimalType(20, 2)
 
-PARTS: dict[str, Callable[[], Column]] = {
-    "live_amount": lambda: F.sum(F.when(is_live(), F.col("amount"))),
-    "paid_amount": lambda: F.sum(F.when(is_live() & is_paid(), F.col("amount"))),
-    "live_rows": lambda: F.count_if(is_live()),
-    "cancelled_rows": lambda: F.count_if(is_cancelled()),
-}
+Picks = Mapping[str, Sequence]
+
+
+def _picked(column: str, values: Sequence) -> Column:
+    """Whether a column holds one of the picked values, texts without trailing spaces."""
+    texts = all(isinstance(v, str) for v in values)
+    held = rstrip_spaces(column) if texts else F.col(column)
+    return F.coalesce(held.isin(list(values)), F.lit(False))
+
+
+@dataclass(frozen=True)
+class Part:
+    """A sum of amounts, or a count, over the fact rows that meet a condition.
+
+    ``own`` names the columns of that condition. It replaces what a user picked on them.
+    """
+
+    rows: Callable[[], Column]
+    own: tuple[str, ...] = ("order_status",)
+    counts: bool = False
 
-_COUNT_PARTS = {"live_rows", "cancelled_rows"}
+    def total(self, picks: Picks) -> Column:
+        rows = self.rows()
+        for column, values in picks.items():
+            if column not in self.own:
+                rows = rows & _picked(column, values)
+        return F.count_if(rows) if self.counts else F.sum(F.when(rows, F.col("amount")))
+
+
+PARTS = {
+    "live_amount": Part(is_live),
+    "paid_amount": Part(lambda: is_live() & is_paid(), own=("order_status", "payment_status")),
+    "live_rows": Part(is_live, counts=True),
+    "cancelled_rows": Part(is_cancelled, counts=True),
+}
 
 
 def _total(part: str) -> Column:
-    return F.coalesce(F.col(part), F.lit(0)) if part in _COUNT_PARTS else F.col(part)
+    return F.coalesce(F.col(part), F.lit(0)) if PARTS[part].counts else F.col(part)
 
 
 MEASURES: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
@@ -70,10 +97,17 @@ class Dimension:
     how: str = "left"
     bounded: bool = False
 
+    def join_to(self, facts: DataFrame, picks: Picks) -> DataFrame:
+        """``facts`` with the attributes, and only those of picked members if any are picked."""
+        members, how = self.df.select(self.key, *self.columns), self.how
+        for column in self.columns:
+            if column in picks:
+                members, how = members.where(_picked(column, picks[column])), "inner"
+        return facts.join(F.broadcast(members) if self.bounded else members, self.key, how)
+
 
 def _merge(part: str) -> Column:
-    merged = F.sum(part)
-    return merged.cast(REVENUE) if part not in _COUNT_PARTS else merged.cast("long")
+    return F.sum(part).cast("long" if PARTS[part].counts else REVENUE)
 
 
 def evaluate_measures(
@@ -81,26 +115,36 @@ def evaluate_measures(
     measures: Sequence[str],
     by: Sequence[str] = (),
     dims: Sequence[Dimension] = (),
+    picks: Picks | None = None,
 ) -> DataFrame:
     """Measures grouped by ``by``, which names fact or dimension columns.
 
-    With dimensions, the fact is first aggregated to one row per join key and fact-side
-    grouping column, then joined, then aggregated to ``by``. Derived grouping values
-    (a trimmed country, say) are computed on the dimension before it is passed in.
+    The fact is aggregated to one row per join key and grouping column, joined to the
+    dimensions, and aggregated to ``by``. Beside dimensions that grow with the data, the
+    bounded ones are joined first: a row per customer and month is far less than one per
+    customer and day. Derived grouping values (a trimmed country, say) are computed on the
+    dimension before it is passed in.
+
+    ``picks`` maps columns to the values a dashboard user picked. Picks on dimensions
+    decide which rows there are. Picks on fact columns narrow each measure, unless the
+    measure has a condition of its own on that column, which replaces the pick.
     """
-    by = list(by)
+    by, picks = list(by), dict(picks or {})
     parts = sorted({p for m in measures for p in MEASURES[m][0]})
     finals = [MEASURES[m][1]().alias(m) for m in measures]
-    if not dims:
-        totals = fact.groupBy(*by).agg(*[PARTS[p]().alias(p) for p in parts])
-        return totals.select(*by, *finals)
-
-    dim_columns = {c for d in dims for c in d.columns}
-    fact_side = [c for c in by if c in fact.columns and c not in dim_columns]
-    keys = list(dict.fromkeys([d.key for d in dims] + fact_side))
-    partial = fact.groupBy(*keys).agg(*[PARTS[p]().alias(p) for p in parts])
-    for d in dims:
-        right = d.df.select(d.key, *d.columns)
-        partial = partial.join(F.broadcast(right) if d.bounded else right, d.key, d.how)
-    totals = partial.groupBy(*by).agg(*[_merge(p).alias(p) for p in parts])
+    on_members = {c for d in dims for c in d.columns}
+    on_facts = {c: values for c, values in picks.items() if c not in on_members}
+    growing = [d for d in dims if not d.bounded]
+    if growing:
+        for d in dims:
+            if d.bounded:
+                fact = d.join_to(fact, picks)
+    last = growing or list(dims)
+    later = {c for d in last for c in d.columns}
+    keys = list(dict.fromkeys([d.key for d in last] + [c for c in by if c not in later]))
+    totals = fact.groupBy(*keys).agg(*[PARTS[p].total(on_facts).alias(p) for p in parts])
+    if last:
+        for d in last:
+            totals = d.join_to(totals, picks)
+        totals = totals.groupBy(*by).agg(*[_merge(p).alias(p) for p in parts])
     return totals.select(*by, *finals)

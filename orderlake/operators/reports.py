@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import is_live, is_paid, rstrip_spaces
 from orderlake.operators.dedup import latest_per_key
-from orderlake.operators.measures import REVENUE, Dimension, evaluate_measures
+from orderlake.operators.measures import MEASURES, REVENUE, Dimension, Picks, evaluate_measures
 from orderlake.operators.star import join_dimension
 
 ITEM_TOTAL = "decimal(38,2)"
@@ -87,6 +87,22 @@ def measures_by_country_month(fact: DataFrame, customers: DataFrame, calendar: D
     )
 
 
+def dashboard_slice_measures(
+    fact: DataFrame, customers: DataFrame, calendar: DataFrame, picks: Picks
+) -> DataFrame:
+    """All five measures per month and segment, as a dashboard shows them under ``picks``."""
+    return evaluate_measures(
+        fact,
+        list(MEASURES),
+        by=["year", "month", "segment"],
+        dims=[
+            Dimension(customers, "customer_id", ("country", "segment")),
+            Dimension(calendar, "date_key", ("year", "month"), bounded=True),
+        ],
+        picks=picks,
+    )
+
+
 def monthly_cancellation_rate(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     out = evaluate_measures(
         fact,

@@ -25,9 +25,9 @@ from orderlake.operators.dedup import distinct_rows, latest_per_key
 ORDER_ITEM_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "unit_price")
 
 
-def silver_customers(bronze: DataFrame) -> DataFrame:
-    latest = latest_per_key(bronze, ["customer_id"])
-    return latest.select(
+def clean_customers(versions: DataFrame) -> DataFrame:
+    """Customer versions with trimmed name and email, lower-case email, upper-case country."""
+    return versions.select(
         "customer_id",
         strip_spaces("full_name").alias("full_name"),
         F.lower(strip_spaces("email")).alias("email"),
@@ -37,6 +37,10 @@ def silver_customers(bronze: DataFrame) -> DataFrame:
     )
 
 
+def silver_customers(bronze: DataFrame) -> DataFrame:
+    return clean_customers(latest_per_key(bronze, ["customer_id"]))
+
+
 def silver_products(bronze: DataFrame) -> DataFrame:
     latest = latest_per_key(bronze, ["product_id"])
     return latest.select(

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import date_key, ts_lit
-from orderlake.operators.silver import silver_orders, silver_payments
+from orderlake.operators.dedup import latest_per_key
+from orderlake.operators.silver import clean_customers, silver_orders, silver_payments
+from orderlake.sources.sinks import stored
 
 FACT_COLUMNS = (
     "order_id",
@@ -35,6 +37,47 @@ def dim_customer(silver_customers: DataFrame) -> DataFrame:
     return silver_customers.select("customer_id", "full_name", "email", "country", "segment")
 
 
+def customer_history(bronze_customers: DataFrame) -> DataFrame:
+    """Every period in which a customer's cleaned attributes held, oldest first.
+
+    Lets past sales be reported under the segment of their time. A version that changes no
+    attribute opens no period. The last period has no end and is the current one.
+    """
+    attributes = ["full_name", "email", "country", "segment"]
+    in_order = Window.partitionBy("customer_id").orderBy("updated_at")
+    versions = clean_customers(latest_per_key(bronze_customers, ["customer_id", "updated_at"]))
+    held = F.struct(*attributes)
+    periods = versions.withColumn("_before", F.lag(held).over(in_order)).where(~held.eqNullSafe(F.col("_before")))
+    return periods.select(
+        "customer_id",
+        *attributes,
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(in_order).alias("valid_to"),
+        F.lead(F.lit(True)).over(in_order).isNull().alias("is_current"),
+    )
+
+
+def order_item_fact(silver_items: DataFrame, silver_orders_df: DataFrame) -> DataFrame:
+    """One row per order line with its order's customer, date and status.
+
+    Product reports need this grain. Lines of unknown orders are left out.
+    """
+    orders = silver_orders_df.select(
+        "order_id", "customer_id", date_key("order_date").alias("date_key"), F.col("status").alias("order_status")
+    )
+    return silver_items.join(orders, "order_id").select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "customer_id",
+        "date_key",
+        "quantity",
+        "unit_price",
+        (F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("line_amount"),
+        "order_status",
+    )
+
+
 def dim_product(silver_products: DataFrame) -> DataFrame:
     return silver_products.select("product_id", "product_name", "category", "unit_price")
 
@@ -142,8 +185,8 @@ def stage_changes_from_bronze(
     An order's Silver version is its newest Bronze row, so it changed within the
     lookback exactly when some Bronze row of the order (or of its payments) is stamped
     inside it. The changed keys come from a scan whose timestamp filter reaches the
-    Parquet reader, and only those keys are deduplicated and joined: a daily refresh
-    shuffles one day of keys instead of the whole history.
+    Parquet reader. They are stored first, so Spark knows how few they are and broadcasts
+    them: only the changed orders are shuffled, not the whole history.
 
     ``stamped_until`` restricts Bronze to rows stamped at or before it (the source as
     it stood at that time).
@@ -160,6 +203,7 @@ def stage_changes_from_bronze(
         .unionByName(payments.where(F.col("updated_at") >= cutoff).select("order_id"))
         .distinct()
     )
+    changed = stored(changed, "changed-orders")
     return fact_sales(
         silver_orders(orders.join(changed, "order_id", "left_semi")),
         silver_payments(payments.join(changed, "order_id", "left_semi")),
@@ -217,7 +261,7 @@ def coalesced_daily_changes(
         .select("order_id", "updated_at")
         .unionByName(payments.where(F.col("updated_at") >= window_from).select("order_id", "updated_at"))
     )
-    keys = versions.select("order_id").distinct()
+    keys = stored(versions.select("order_id").distinct(), "changed-orders")
     key_orders = orders.join(keys, "order_id", "left_semi")
     key_payments = payments.join(keys, "order_id", "left_semi")
 

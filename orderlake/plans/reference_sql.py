@@ -276,6 +276,18 @@ GROUP BY c.segment HAVING sum(f.amount) FILTER (WHERE f.live) IS NOT NULL""",
 FROM (SELECT DISTINCT order_status FROM fact) s""",
     "order_status_breakdown_filtered": _with(BASE)
     + " SELECT order_status, count(*) FILTER (WHERE live) AS order_count FROM fact GROUP BY order_status",
+    "dashboard_slice_measures": _with(BASE_DATES)
+    + """ SELECT d.year, d.month, c.segment,
+CAST(sum(amount) FILTER (WHERE live AND pending) AS DECIMAL(20,2)) AS total_revenue,
+CAST(sum(amount) FILTER (WHERE live AND paid) AS DECIMAL(20,2)) AS paid_revenue,
+count(*) FILTER (WHERE live AND pending) AS order_count,
+count(*) FILTER (WHERE cancelled AND pending) AS cancelled_orders,
+CAST(count(*) FILTER (WHERE cancelled AND pending) AS DOUBLE) / nullif(count(*) FILTER (WHERE pending), 0)
+  AS cancellation_rate
+FROM (SELECT *, coalesce(rtrim(payment_status, ' ') = 'PENDING', false) AS pending FROM fact) f
+JOIN dim_customer c ON f.customer_id = c.customer_id JOIN dim_date d ON f.date_key = d.date_key
+WHERE rtrim(c.country, ' ') IN ('AE', 'IN') AND d.year = 2026 AND d.month <= 6
+GROUP BY d.year, d.month, c.segment""",
     "measures_by_country_month": _with(BASE_DATES)
     + """ SELECT rtrim(c.country, ' ') AS country, d.year, d.month,
 CAST(sum(f.amount) FILTER (WHERE f.live) AS DECIMAL(20,2)) AS total_revenue,
@@ -519,6 +531,24 @@ UNION ALL SELECT 'payments', count(*) FROM s_payments""",
 UNION ALL SELECT 'dim_product', count(*) FROM s_products
 UNION ALL SELECT 'dim_date', count(*) FROM dim_date
 UNION ALL SELECT 'fact_sales', count(*) FROM fact""",
+    "build_customer_history": """WITH versions AS (
+  SELECT customer_id, trim(full_name, ' ') AS full_name, lower(trim(email, ' ')) AS email,
+         upper(country) AS country, segment, updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY full_name DESC NULLS LAST,
+          email DESC NULLS LAST, country DESC NULLS LAST, segment DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+        FROM bronze_customers) WHERE rn = 1),
+compared AS (
+  SELECT *, row_number() OVER w = 1 OR full_name IS DISTINCT FROM lag(full_name) OVER w
+    OR email IS DISTINCT FROM lag(email) OVER w OR country IS DISTINCT FROM lag(country) OVER w
+    OR segment IS DISTINCT FROM lag(segment) OVER w AS opens
+  FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at NULLS FIRST))
+SELECT customer_id, full_name, email, country, segment, updated_at AS valid_from,
+  lead(updated_at) OVER w AS valid_to, lead(true) OVER w IS NULL AS is_current
+FROM compared WHERE opens WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at NULLS FIRST)""",
+    "build_order_item_fact": _with(BASE)
+    + """ SELECT i.order_item_id, i.order_id, i.product_id, f.customer_id, f.date_key, i.quantity, i.unit_price,
+CAST(i.quantity * i.unit_price AS DECIMAL(38,2)) AS line_amount, f.order_status
+FROM s_items i JOIN fact f ON i.order_id = f.order_id""",
     "merge_fact_sales": MERGE_BASE + " SELECT * FROM merged",
     "refresh_star": MERGE_BASE
     + """ SELECT 'fact_sales' AS table_name, count(*) AS rows, CAST(0 AS BIGINT) AS duplicate_keys FROM merged

@@ -3,6 +3,8 @@
 * ``build_silver_layer``: validates Bronze, rebuilds the five Silver datasets as Parquet
   and registers them by name; a rebuild overwrites.
 * ``build_star_schema``: first build of the dimensions and the fact as named tables.
+* ``build_customer_history`` / ``build_order_item_fact``: the customer dimension with past
+  attributes, and the fact at order-line grain, as named tables.
 * ``merge_fact_sales`` / ``refresh_star``: stage the orders that changed within the
   lookback, merge them into the existing fact (three columns updated, new orders
   inserted, nothing deleted), reload the customer dimension and check keys.
@@ -38,7 +40,7 @@ from orderlake.sources.control import ControlTables, utc_now
 from orderlake.sources.layers import read_declared, table_path
 from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.schemas import FACT_SALES_SCHEMA, SOURCE_SCHEMAS
-from orderlake.sources.sinks import create_table_as, new_run_folder, overwrite_snapshot, publish
+from orderlake.sources.sinks import create_table_as, new_run_folder, overwrite_snapshot, publish, stored
 
 FACT_UPDATE_COLUMNS = ("amount", "order_status", "payment_status")
 REFRESH_AS_OF = "2026-07-01 00:00:00"
@@ -139,6 +141,21 @@ def build_star_schema(spark: SparkSession, data_dir: str, out_root: str | None =
     return Q.table_row_counts(tables)
 
 
+def build_customer_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Writes the customer dimension with history as table ``dim_customer_history``."""
+    root = out_root or new_run_folder(spark, "customer-history")
+    history = _star.customer_history(Warehouse(spark, data_dir).bronze["customers"])
+    return create_table_as(history, "dim_customer_history", f"{root}/star/dim_customer_history")
+
+
+def build_order_item_fact(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Writes the sales fact at order-line grain as table ``fact_order_items``."""
+    root = out_root or new_run_folder(spark, "order-item-fact")
+    silver = Warehouse(spark, data_dir).silver
+    lines = _star.order_item_fact(silver["order_items"], silver["orders"])
+    return create_table_as(lines, "fact_order_items", f"{root}/star/fact_order_items")
+
+
 def merge_into_fact(spark: SparkSession, table: PartitionedTable, staged: DataFrame) -> DataFrame:
     """Merges staged fact rows into the fact table, rewriting only the touched months.
 
@@ -147,24 +164,22 @@ def merge_into_fact(spark: SparkSession, table: PartitionedTable, staged: DataFr
     only; new orders go to their own month. Those months are read, merged (three columns
     updated, new orders inserted) and written as the table's next version, then the
     name ``fact_sales`` is pointed at the result. Duplicate staged orders raise before
-    anything is written.
+    the fact is written. The staged rows are stored first, so that Spark knows how few they
+    are and does not shuffle the fact to join them.
     """
-    staged = staged.persist()
-    try:
-        located = (
-            table.read()
-            .select("order_id", table.part_of().alias("_part"))
-            .join(staged.select("order_id"), "order_id", "left_semi")
-        )
-        placed = staged.join(located, "order_id", "left").select(
-            F.coalesce(F.col("_part"), table.part_of()).alias("_part")
-        )
-        touched = [r[0] for r in placed.distinct().collect()]
-        target = table.read(parts=touched)
-        merged = merge_upsert(target, staged, ["order_id"], FACT_UPDATE_COLUMNS)
-        table.write(merged, table.next_version())
-    finally:
-        staged.unpersist()
+    staged = stored(staged, "staged-changes")
+    located = (
+        table.read()
+        .select("order_id", table.part_of().alias("_part"))
+        .join(staged.select("order_id"), "order_id", "left_semi")
+    )
+    placed = staged.join(located, "order_id", "left").select(
+        F.coalesce(F.col("_part"), table.part_of()).alias("_part")
+    )
+    touched = [r[0] for r in placed.distinct().collect()]
+    target = table.read(parts=touched)
+    merged = merge_upsert(target, staged, ["order_id"], FACT_UPDATE_COLUMNS)
+    table.write(merged, table.next_version())
     current = table.read()
     current.createOrReplaceTempView("fact_sales")
     return current
@@ -367,7 +382,11 @@ def end_to_end_refresh(
                 out[entity] = history.unionByName(batch)
         return out
 
-    silver_paths = stage("silver", lambda: write_silver(spark, bronze_after_ingest(), root))
+    def rebuild_silver() -> dict[str, str]:
+        require_inputs(spark, data_dir)
+        return write_silver(spark, bronze_after_ingest(), root)
+
+    silver_paths = stage("silver", rebuild_silver)
     silver = read_silver(spark, silver_paths)
 
     def refresh() -> DataFrame:

@@ -18,6 +18,14 @@ from orderlake.operators.star import stage_changes_from_bronze
 from orderlake.plans.warehouse import Warehouse
 
 REFRESH_AS_OF = "2026-07-01 00:00:00"
+#: What the standard dashboard page shows: two countries, half a year, one status of each kind.
+PAGE_PICKS = {
+    "country": ["AE", "IN"],
+    "year": [2026],
+    "month": [1, 2, 3, 4, 5, 6],
+    "order_status": ["COMPLETED"],
+    "payment_status": ["PENDING"],
+}
 
 
 # -- Silver ---------------------------------------------------------------------------------
@@ -139,6 +147,12 @@ def measures_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.measures_by_country_month(w.fact, w.dim_customer, w.calendar())
 
 
+def dashboard_slice_measures(spark: SparkSession, data_dir: str, picks=PAGE_PICKS) -> DataFrame:
+    """All five measures per month and segment under the values a dashboard user picked."""
+    w = Warehouse(spark, data_dir)
+    return R.dashboard_slice_measures(w.fact, w.dim_customer, w.calendar(), picks)
+
+
 def monthly_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live and cancelled orders and their rate per calendar month."""
     w = Warehouse(spark, data_dir)

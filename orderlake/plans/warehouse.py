@@ -9,6 +9,7 @@ compose these; Catalyst then prunes every scan to the columns the job needs.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,27 @@ from orderlake.sources.schemas import (
 )
 
 
+class Tables(Mapping):
+    """One table per source entity, opened on first use: a job needs only the inputs it reads."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open = open_table
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, entity: str) -> DataFrame:
+        if entity not in ENTITIES:
+            raise KeyError(entity)
+        if entity not in self._opened:
+            self._opened[entity] = self._open(entity)
+        return self._opened[entity]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(ENTITIES)
+
+    def __len__(self) -> int:
+        return len(ENTITIES)
+
+
 class Warehouse:
     """Bronze, Silver and star DataFrames over the tables landed in ``data_dir``.
 
@@ -47,11 +69,12 @@ class Warehouse:
 
     # -- Bronze and control ---------------------------------------------------------------
     @cached_property
-    def bronze(self) -> dict[str, DataFrame]:
-        out = {entity: read_bronze(self.spark, self.data_dir, entity) for entity in ENTITIES}
-        if self.stamped_until is not None:
-            out = {k: _silver.stamped_until(v, self.stamped_until) for k, v in out.items()}
-        return out
+    def bronze(self) -> Tables:
+        def read(entity: str) -> DataFrame:
+            table = read_bronze(self.spark, self.data_dir, entity)
+            return table if self.stamped_until is None else _silver.stamped_until(table, self.stamped_until)
+
+        return Tables(read)
 
     def control(self, name: str) -> DataFrame:
         schemas = {
@@ -66,10 +89,10 @@ class Warehouse:
 
     # -- Silver -----------------------------------------------------------------------------
     @cached_property
-    def silver(self) -> dict[str, DataFrame]:
+    def silver(self) -> Tables:
         if self.silver_root is not None:
-            return {e: self.spark.read.parquet(f"{self.silver_root}/silver/{e}") for e in ENTITIES}
-        return _silver.build_silver(self.bronze)
+            return Tables(lambda entity: self.spark.read.parquet(f"{self.silver_root}/silver/{entity}"))
+        return Tables(lambda entity: _silver.SILVER_BUILDERS[entity](self.bronze[entity]))
 
     # -- star -------------------------------------------------------------------------------
     @cached_property

@@ -94,6 +94,26 @@ def test_row_operators(spark):
     assert union_all(df, df).count() == 8
 
 
+def test_capped_update_takes_the_smallest_matching_keys(spark):
+    df = spark.range(20).withColumn("status", F.when(F.col("id") % 2 == 0, "PENDING").otherwise("PAID"))
+    pending = F.col("status") == "PENDING"
+    updated = update_where(df, pending, {"status": F.lit("FAILED")}, limit=3, key="id")
+    assert updated.columns == df.columns and updated.count() == 20
+    assert sorted(r.id for r in updated.where("status = 'FAILED'").collect()) == [0, 2, 4]
+    assert update_where(df, pending, {"status": F.lit("FAILED")}, limit=30, key="id").where("status = 'FAILED'").count() == 10
+
+
+def test_opening_tables_writes_nothing(spark, scratch):
+    import os
+
+    from orderlake.plans.refresh import fact_table
+
+    assert fact_table(spark, f"{scratch}/fact").read().count() == 0
+    control = ControlTables(spark, scratch)
+    assert control.watermarks().count() == 0 and control.audit_log().count() == 0
+    assert os.listdir(scratch) == []
+
+
 def test_changed_since_is_inclusive_over_any_column(spark):
     rows = [
         (1, 1, T("2025-01-01 00:00:00"), "PLACED", T("2026-06-30 00:00:00"), T("2026-06-29 00:00:00")),

@@ -99,9 +99,14 @@ def test_merge_shuffled_path_matches_broadcast_path(spark):
     target = fact_rows(spark, [(i, i, 20250101, D(i), "AED", "PLACED", "PAID") for i in range(20)])
     source = fact_rows(spark, [(i, 99, 20250102, None, "USD", "COMPLETED", None) for i in range(15, 25)])
     cols = ["amount", "order_status", "payment_status"]
-    small = merge_upsert(target, source, ["order_id"], cols)
-    large = merge_upsert(target, source, ["order_id"], cols, broadcast_rows=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    small = sorted(map(tuple, merge_upsert(target, source, ["order_id"], cols).collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = sorted(map(tuple, merge_upsert(target, source, ["order_id"], cols).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(small) == 25 and small == large
 
 
 def test_merge_rejects_duplicate_source_keys(spark):
