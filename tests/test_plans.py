@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import shutil
 
 from orderlake.plans import governance, maintenance, reports
 from orderlake.plans.warehouse import Warehouse
@@ -43,3 +44,19 @@ def test_calendar_is_broadcast_and_fact_is_preaggregated(spark, data_root):
 def test_column_pruning_reaches_the_scan(spark, data_root):
     text = plan(maintenance.sample_orders(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<order_id:bigint>" in text
+
+
+def test_staging_changes_does_not_shuffle_whole_histories(spark, data_root):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        text = plan(reports.stage_fact_changes(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.count("BroadcastHashJoin LeftSemi BuildRight (") == 2
+    assert "SortMergeJoin LeftSemi" not in text
+
+
+def test_a_report_needs_only_the_tables_it_reads(spark, data_root, scratch):
+    shutil.copy(f"{data_root}/sf0.001/bronze_customers.parquet", scratch)
+    assert reports.dim_customer(spark, scratch).count() > 0
