@@ -2,9 +2,10 @@
 
 Every distinct text gets a signature. The forest has several tries, each over its own part of the
 signature; two texts meet in a trie if they share a prefix there. Prefixes start at full depth and
-are shortened until texts at the threshold meet in some trie with the wanted recall. Texts that meet
-are linked to the first of their prefix, not to each other, which keeps large groups linear. Links
-whose signatures differ too much fall away, and what hangs together forms a cluster.
+are shortened until texts at the threshold meet in some trie with the wanted recall. Texts whose
+signatures agree well enough are linked. If all texts of a prefix agree with its first one, that
+settles the prefix, which keeps large groups of copies linear. Otherwise its texts are compared with
+each other, in blocks. What hangs together by links forms a cluster.
 
 Within a cluster every pair of texts is compared exactly, in blocks: a cluster of any size is spread
 over many tasks, and tasks return counts and a spanning set of links instead of pairs.
@@ -71,6 +72,54 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _spanning_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of rows that connect all rows with a chain of agreements between them.
+
+    Two rows agree if at least the share ``least`` of their values is equal. A row that was reached
+    is compared with all rows not yet reached, so no agreement between two groups is overlooked.
+    """
+    links, reached, left = [], [0], np.arange(1, len(signatures))
+    others = signatures[1:]
+    while len(left):
+        if not reached:
+            reached, left, others = [left[0]], left[1:], others[1:]
+            continue
+        row = reached.pop()
+        # Eight comparisons are added up at a time, each in a byte of its own.
+        equal = (others == signatures[row]).view(np.uint64).sum(1).view(np.uint8).reshape(-1, 8).sum(1)
+        near = equal >= least * signatures.shape[1]
+        if near.any():
+            links += [(row, other) for other in left[near]]
+            reached += list(left[near])
+            left, others = left[~near], others[~near]
+    return links
+
+
+def _links_in_groups(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
+    """Links (a, b) within each group of rows (group, id, signature); groups come one after another."""
+
+    def linked(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        ids, found = rows["id"].to_numpy(), []
+        for start, stop in zip(starts, [*starts[1:], len(rows)]):
+            joined = b"".join(rows["signature"].iloc[start:stop])
+            signatures = np.frombuffer(joined, np.uint16).reshape(stop - start, -1)
+            found += [(ids[start + a], ids[start + b]) for a, b in _spanning_links(signatures, least)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        groups = rows["group"].to_numpy()
+        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+        # The last group may go on in the next batch.
+        yield linked(rows.iloc[: starts[-1]], starts[:-1])
+        rest = rows.iloc[starts[-1] :]
+    if rest is not None:
+        yield linked(rest, np.array([0]))
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` and read back, which cuts its lineage."""
     df.write.parquet(path)
@@ -167,7 +216,7 @@ def join_similar(
     )
     copies = _stored(texts.groupBy("id").agg(F.count("*").alias("n")), f"{folder}/copies")
 
-    # Texts below the same node of a trie, each linked to the first of them.
+    # Texts below the same node of a trie, each with the first of them.
     nodes = signed.select(
         "id",
         F.explode(
@@ -177,8 +226,9 @@ def join_similar(
             )
         ).alias("node"),
     )
-    firsts = nodes.groupBy("node").agg(F.min("id").alias("b"), F.max("id").alias("z")).where("b <> z")
-    met = nodes.join(firsts, "node").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    firsts = nodes.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    below = _stored(nodes.join(firsts, "node"), f"{folder}/nodes")
+    least = threshold - 0.2
 
     @F.pandas_udf("double")
     def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -187,12 +237,35 @@ def join_similar(
         one, two = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (a, b))
         return pd.Series((one == two).mean(1))
 
-    near = (
+    met = below.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    judged = _stored(
         met.join(signed.select(F.col("id").alias("a"), F.col("signature").alias("sa")), "a")
         .join(signed.select(F.col("id").alias("b"), F.col("signature").alias("sb")), "b")
-        .where(agreement("sa", "sb") >= threshold - 0.2)
-        .select("a", "b")
+        .select("a", "b", (agreement("sa", "sb") >= least).alias("near")),
+        f"{folder}/judged",
+    )
+
+    # A text unlike the first of its node can still be like others there. Such nodes are dealt to
+    # blocks, and every two blocks of a node meet in one group.
+    unlike = judged.where("not near").select(F.col("a").alias("id"), F.col("b").alias("first"))
+    mixed = below.where("size > 2").join(unlike, ["id", "first"]).select("node").distinct()
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    compared = _stored(
+        below.join(mixed, "node")
+        .withColumns({"blocks": blocks, "own": F.pmod(F.xxhash64("id", F.lit(1)), blocks).cast("int")})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("own <> other or blocks = 1")
+        .select("id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("group")),
+        f"{folder}/compared",
+    )
+    others = (
+        compared.join(signed, "id")
+        .select("group", "id", "signature")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInPandas(lambda batches: _links_in_groups(batches, least), "a long, b long")
     )
+    near = _stored(judged.where("near").select("a", "b").unionByName(others).distinct(), f"{folder}/near")
     clusters = components(near, f"{folder}/clusters")
     members = clusters.unionByName(clusters.select(F.col("root").alias("id"), "root").distinct())
     members = _stored(members.join(copies, "id"), f"{folder}/members")
