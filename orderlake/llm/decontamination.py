@@ -1,7 +1,8 @@
 """Benchmark items in training texts, also where names and numbers were changed.
 
 Texts and items become templates: numbers, mid-sentence names and units turn into typed
-placeholders. Windows of template words are matched by hash. Matches that line up (same distance
+placeholders. As names are known by their capital letter, every text with names is also matched with
+the names left as words, so that copies are found whatever their case. Windows of template words are matched by hash. Matches that line up (same distance
 between the place in the text and the place in the item) form one alignment, which counts if it
 covers enough of the item and if each value of the item was replaced by one and the same value.
 Everything runs as SQL functions, joins and aggregates.
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import computed, let
+from orderlake.llm.columns import let
 
 UNITS = tuple(
     "mm cm m km g kg mg l ml s ms min h hr hrs kb mb gb tb hz khz mhz ghz w kw v kv usd eur gbp "
@@ -32,9 +33,23 @@ LITERAL_WINDOWS = 20_000
 
 
 def _words(text: Column) -> Column:
-    """Lower-cased words; capitalised ones that follow a word or comma are marked as names."""
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},] )(?=\p{Lu}\p{Ll})", NAME)
-    return F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME}]+"), lambda w: w != "")
+    """Lower-cased words; marks of names stay part of the word."""
+    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME}]+"), lambda w: w != "")
+
+
+def _forms(text: Column) -> Column:
+    """The words of a text without marks and, if it has names, also those with names marked.
+
+    Names are capitalised words that follow a word or comma.
+    """
+    form = lambda t, named: F.struct(F.lit(named).alias("__named"), _words(t).alias("__words"))
+    marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},]\s{1,9})", NAME)
+    return let(
+        marked,
+        lambda m: F.when(m.contains(NAME), F.array(form(text, False), form(m, True))).otherwise(
+            F.array(form(text, False))
+        ),
+    )
 
 
 def _kind(word: Column, before: Column) -> Column:
@@ -50,7 +65,8 @@ def _kind(word: Column, before: Column) -> Column:
 def _windows(rows: DataFrame, text: str, size: int, wanted: Sequence[int] | None = None) -> DataFrame:
     """``rows`` without the text, one for each window of ``size`` template words.
 
-    ``at`` is the window's first word (from 0), ``hash`` stands for its template, ``slots`` holds
+    Texts with names have windows of both forms (see ``_forms``), told apart by ``named``. ``at`` is
+    the window's first word (from 0), ``hash`` stands for its form and template, ``slots`` holds
     kind and value of its placeholders (NULL for other words), and ``n_words`` is the text's
     length. With ``wanted``, only windows with one of these hashes are kept.
     """
@@ -65,7 +81,7 @@ def _windows(rows: DataFrame, text: str, size: int, wanted: Sequence[int] | None
     template = F.transform(words, lambda w, i: F.xxhash64(F.coalesce(kind(w, i), w)))
     hashes = lambda t: F.transform(
         F.sequence(F.lit(1), F.size(t) - size + 1),
-        lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice(t, i, size)).alias("hash")),
+        lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice(t, i, size), "__named").alias("hash")),
     )
     found = F.when(F.size(words) >= size, let(template, hashes))
     if wanted is not None:
@@ -90,8 +106,8 @@ def _windows(rows: DataFrame, text: str, size: int, wanted: Sequence[int] | None
         ),
     )
     kept = [F.col(f"`{c}`") for c in rows.columns if c != text]
-    split = computed(rows, __words=_words(F.col(f"`{text}`")))
-    return split.select(*kept, F.size(words).alias("n_words"), F.inline(with_slots))
+    split = rows.select("*", F.inline(_forms(F.col(f"`{text}`"))))
+    return split.select(*kept, F.col("__named").alias("named"), F.size(words).alias("n_words"), F.inline(with_slots))
 
 
 def find_leaks(
@@ -148,7 +164,7 @@ def find_leaks(
         _windows(rows, "__text", window, hashes if len(hashes) <= LITERAL_WINDOWS else None)
         .join(items, "hash")
         .withColumn("first_word", F.col("at") - F.col("item_at"))
-        .groupBy("__row", "item_id", "first_word")
+        .groupBy("__row", "item_id", "named", "first_word")
         .agg(
             *(F.first(f"__c{i}").alias(f"__c{i}") for i in range(len(carried))),
             F.first("item_words").alias("item_words"),
@@ -158,12 +174,21 @@ def find_leaks(
         .withColumns({"n_matched": matched, "__distinct": distinct, "__replaced": replaced})
         .where(F.col("n_matched") >= F.least(F.lit(min_words), F.col("item_words")))
         .where(F.size("__distinct") == F.size("__replaced"))
+        .withColumn("verbatim", F.forall("__distinct", lambda p: p["old"] == p["new"]))
+        # A place found in both forms counts once, in the form that covers more of the item.
+        .groupBy("__row", "item_id", "first_word")
+        .agg(
+            F.max_by(
+                F.struct(*(f"__c{i}" for i in range(len(carried))), "n_matched", "verbatim"),
+                F.struct("n_matched", ~F.col("named")),
+            ).alias("__best")
+        )
         .select(
-            *(F.col(f"__c{i}").alias(c) for i, c in enumerate(carried)),
+            *(F.col(f"__best.__c{i}").alias(c) for i, c in enumerate(carried)),
             "item_id",
             "first_word",
-            "n_matched",
-            F.forall("__distinct", lambda p: p["old"] == p["new"]).alias("verbatim"),
+            "__best.n_matched",
+            "__best.verbatim",
         )
     )
 
