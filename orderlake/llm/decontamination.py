@@ -26,6 +26,8 @@ UNITS = tuple(
 )
 #: Marks a word as a name until the template is built. Texts cannot hold it as part of a word.
 NAME = "\x01"
+#: What stands between words.
+BETWEEN = rf"(?:[^\p{{L}}\p{{N}}{NAME}.,:/]|[.,:/](?!\p{{N}})|(?<!\p{{N}})[.,:/])+"
 
 #: Up to this number, the hashes of the item windows are part of the query, so that other windows
 #: are dropped where they arise. With more, all windows take part in a shuffled join.
@@ -33,20 +35,26 @@ LITERAL_WINDOWS = 20_000
 
 
 def _words(text: Column) -> Column:
-    """Lower-cased words; marks of names stay part of the word."""
-    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME}]+"), lambda w: w != "")
+    """Lower-cased words. Marked names and numbers with separators, such as 1,204.50, are one word."""
+    return F.filter(F.split(F.lower(text), BETWEEN), lambda w: w != "")
+
+
+def _parts(word: Column) -> Column:
+    """How many names or groups of digits a word has; 1 for other words."""
+    return F.regexp_count(word, F.lit(r"[\p{L}\p{N}]+"))
 
 
 def _forms(text: Column) -> Column:
     """The words of a text without marks and, if it has names, also those with names marked.
 
-    Names are capitalised words that follow a word or comma.
+    Names are capitalised words that follow a word or comma. Several in a row are one name.
     """
     form = lambda t, named: F.struct(F.lit(named).alias("__named"), _words(t).alias("__words"))
     marked = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},]\s{1,9})", NAME)
+    joined = lambda m: F.regexp_replace(m, rf"({NAME}\p{{L}}+)\s+(?={NAME})", "$1")
     return let(
         marked,
-        lambda m: F.when(m.contains(NAME), F.array(form(text, False), form(m, True))).otherwise(
+        lambda m: F.when(m.contains(NAME), F.array(form(text, False), form(joined(m), True))).otherwise(
             F.array(form(text, False))
         ),
     )
@@ -68,7 +76,7 @@ def _windows(rows: DataFrame, text: str, size: int, wanted: Sequence[int] | None
     Texts with names have windows of both forms (see ``_forms``), told apart by ``named``. ``at`` is
     the window's first word (from 0), ``hash`` stands for its form and template, ``slots`` holds
     kind and value of its placeholders (NULL for other words), and ``n_words`` is the text's
-    length. With ``wanted``, only windows with one of these hashes are kept.
+    length, parts of names and numbers counted. With ``wanted``, only windows with one of these hashes are kept.
     """
     words = F.col("__words")
     kind = lambda w, i: _kind(w, F.get(words, i - 1))
@@ -106,8 +114,9 @@ def _windows(rows: DataFrame, text: str, size: int, wanted: Sequence[int] | None
         ),
     )
     kept = [F.col(f"`{c}`") for c in rows.columns if c != text]
+    n_words = F.aggregate(words, F.lit(0), lambda n, w: n + _parts(w))
     split = rows.select("*", F.inline(_forms(F.col(f"`{text}`"))))
-    return split.select(*kept, F.col("__named").alias("named"), F.size(words).alias("n_words"), F.inline(with_slots))
+    return split.select(*kept, F.col("__named").alias("named"), n_words.alias("n_words"), F.inline(with_slots))
 
 
 def find_leaks(
@@ -123,10 +132,11 @@ def find_leaks(
     """One row for each document, benchmark item and place where the document holds the item.
 
     Rows have the ``carried`` columns of the document, the item's ``item_id``, ``first_word`` (the
-    word of the document where the item starts or would start), ``n_matched`` (its words that were
-    found) and ``verbatim`` (no name, number or unit differs). A place counts from ``min_words``
-    matching words on, or all words of a shorter item. Items of fewer than ``window`` words are
-    not looked for. NULL texts match nothing; repeated documents each get their rows.
+    word of the document where the item starts or would start, a number counting as one word, and in
+    changed copies a name too), ``n_matched`` (its words that were found, each part of a number or
+    name counted) and ``verbatim`` (no name, number or unit differs). A place counts from ``min_words``
+    matching words on, or all words of a shorter item. Items of fewer than ``window`` words,
+    a number or name counting as one, are not looked for. NULL texts match nothing; repeated documents each get their rows.
     """
     rows = docs.select(
         *(F.col(f"`{c}`").alias(f"__c{i}") for i, c in enumerate(carried)),
@@ -149,13 +159,21 @@ def find_leaks(
         ),
         lambda p: p["kind"].isNotNull(),
     )
+    # Further parts of the item's names and numbers, by their place.
+    further = F.filter(
+        F.transform(
+            "item_slots",
+            lambda s, i: F.struct((F.col("item_at") + i).alias("at"), (_parts(s["value"]) - 1).alias("parts")),
+        ),
+        lambda p: p["parts"] > 0,
+    )
     places = F.sort_array("__places")
     matched = F.aggregate(
         F.transform(
             places,
             lambda x, k: F.least(F.lit(window), F.coalesce(F.get(places, k + 1) - x, F.lit(window))),
         ),
-        F.lit(0),
+        F.aggregate(F.array_distinct(F.flatten("__further")), F.lit(0), lambda n, p: n + p["parts"]),
         lambda total, x: total + x,
     )
     distinct = F.array_distinct(F.flatten("__pairs"))
@@ -170,11 +188,14 @@ def find_leaks(
             F.first("item_words").alias("item_words"),
             F.collect_set("item_at").alias("__places"),
             F.collect_set(pairs).alias("__pairs"),
+            F.collect_set(further).alias("__further"),
         )
         .withColumns({"n_matched": matched, "__distinct": distinct, "__replaced": replaced})
         .where(F.col("n_matched") >= F.least(F.lit(min_words), F.col("item_words")))
         .where(F.size("__distinct") == F.size("__replaced"))
         .withColumn("verbatim", F.forall("__distinct", lambda p: p["old"] == p["new"]))
+        # Unchanged copies are all found with names as words, where the places of words are exact.
+        .where("not named or not verbatim")
         # A place found in both forms counts once, in the form that covers more of the item.
         .groupBy("__row", "item_id", "first_word")
         .agg(
