@@ -26,7 +26,7 @@ BUCKETS = 1 << 17
 
 def _features(word: str) -> list[int]:
     """Hash buckets of a word and of the character trigrams in it."""
-    raw = f"<{word[:40]}>".encode("utf-32-le", "surrogatepass")
+    raw = f"<{word}>".encode("utf-32-le", "surrogatepass")
     return [crc32(raw) % BUCKETS, *(crc32(raw[i : i + 12]) % BUCKETS for i in range(0, len(raw) - 8, 4))]
 
 

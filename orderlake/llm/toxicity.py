@@ -40,7 +40,7 @@ SCORED = (
 
 def _features(word: str) -> list[int]:
     """Hash buckets of a word and of the runs of four characters in it, ends marked."""
-    raw = f"<{word[:40]}>".encode("utf-32-le", "surrogatepass")
+    raw = f"<{word}>".encode("utf-32-le", "surrogatepass")
     runs = {raw, *(raw[i : i + 16] for i in range(0, len(raw) - 12, 4))}
     return [crc32(run) % BUCKETS for run in sorted(runs)]
 
