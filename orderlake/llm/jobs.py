@@ -11,10 +11,13 @@ from orderlake.llm import (
     bpe,
     decontamination,
     html_text,
+    importance_sampling,
     license_scan,
+    near_duplicates,
+    phrases,
     quality_classifier,
     quality_rules,
-    near_duplicates,
+    repeated_passages,
     substring_dedup,
     toxicity,
     url_filter,
@@ -149,3 +152,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies that each document belongs to, and its number of links."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.join_similar(docs).select("doc_id", "class_id", "n_links")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts; ranks of the drawn."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return importance_sampling.draw_similar(docs, _table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language in the documents."""
+    return phrases.collocations(_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing repeated passages of 35 words leaves of every document, as a digest."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_passages(docs).select(
+        "doc_id",
+        "n_words",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"),
+    )
