@@ -6,9 +6,9 @@ it is partitioned vertically: first words (longer prefixes where a word starts t
 are grouped so that the subtrees of a group fit a memory budget, and each group builds its subtrees
 on its own.
 
-Most suffixes are rare from their second word on and cannot start a frequent phrase. A first pass
-counts neighbouring words in hash buckets, and the suffixes are cut where a bucket stays rare. The
-buckets only spare work: a bucket is never rarer than a pair in it.
+Most words are rare, and so are most pairs of neighbours; neither can be in a frequent phrase. A
+first pass counts both in hash buckets, and suffixes are cut where a bucket stays rare. The buckets
+only spare work: a bucket is never rarer than what is in it.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 _END = b"\xff"
 _MARK_ENDS = bytes.maketrans(ENDS + b"\t", _END * len(ENDS) + b" ")
 #: Words that a task looks at together.
-BLOCK_WORDS = 1_000_000
-#: Bits of the table of frequent neighbours, a fixed 4 MB for every task.
+BLOCK_WORDS = 400_000
+#: The table of frequent buckets has two to this power bits, a fixed 4 MB for every task.
 BITS = 25
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -61,13 +61,30 @@ class _Block:
     words: list[bytes]
     names: list[str]
 
-    def pair_buckets(self) -> tuple[np.ndarray, np.ndarray]:
+    def __post_init__(self):
+        self.hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], np.uint64)
+        self.salts = np.array([xxhash.xxh3_64_intdigest(n) for n in self.names], np.uint64)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions followed by a word of their piece, and the bucket of each such pair."""
-        word = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], np.uint64)
-        lang = np.array([xxhash.xxh3_64_intdigest(n) for n in self.names], np.uint64)
         at = np.flatnonzero((self.codes[:-1] > 0) & (self.codes[1:] > 0))
-        mixed = (word[self.codes[at]] * _A + word[self.codes[at + 1]] + lang[self.langs[at]]) * _B
-        return at, ((mixed ^ (mixed >> np.uint64(32))) * _A >> np.uint64(64 - BITS)).astype(np.int64)
+        first, second = self.hashes[self.codes[at]], self.hashes[self.codes[at + 1]]
+        return at, _bucket(first * _A + second + self.salts[self.langs[at]])
+
+    def distinct_words(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Language, code, count and bucket of the distinct words at the positions ``at``."""
+        keys, times = np.unique(self.langs[at] * len(self.words) + self.codes[at], return_counts=True)
+        lang, code = np.divmod(keys, len(self.words))
+        return lang, code, times, _bucket(self.hashes[code] + self.salts[lang] * _B)
+
+
+def _bucket(mixed: np.ndarray) -> np.ndarray:
+    mixed = mixed * _B
+    return ((mixed ^ (mixed >> np.uint64(32))) * _A >> np.uint64(64 - BITS)).astype(np.int64)
+
+
+def _marked(bits: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    return (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[_Block]:
@@ -86,12 +103,14 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[_Block]:
         yield _Block(np.concatenate(parts), np.repeat(*np.array(langs).T), list(codes), list(names))
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each bucket of neighbouring words: whether it is filled ``min_count`` times."""
+def _frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for each bucket of words and neighbours: whether it is filled ``min_count`` times."""
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _blocks(batches):
-            buckets, counts = np.unique(block.pair_buckets()[1], return_counts=True)
+            buckets, counts = np.unique(block.pairs()[1], return_counts=True)
+            yield pd.DataFrame({"bucket": buckets, "n": counts})
+            _, _, counts, buckets = block.distinct_words(np.flatnonzero(block.codes))
             yield pd.DataFrame({"bucket": buckets, "n": counts})
 
     bucket = F.col("bucket") + 1
@@ -113,31 +132,38 @@ def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
 
 
 def _leaves(block: _Block, bits: np.ndarray, max_words: int) -> pd.DataFrame:
-    """The distinct suffixes of a block, cut at ``max_words`` or a rare pair, and their counts."""
-    at, bucket = block.pair_buckets()
-    goes_on = np.zeros(len(block.codes) + max_words, bool)
-    goes_on[at] = (bits[bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1
-    codes = np.append(block.codes, np.zeros(max_words, np.int64))
+    """The distinct suffixes of a block and their counts.
 
+    They are cut at ``max_words`` words or before a rare pair. Rare words count as an empty suffix.
+    """
+    at, bucket = block.pairs()
+    goes_on = np.zeros(len(block.codes) + max_words, bool)
+    goes_on[at] = _marked(bits, bucket)
     starts = np.flatnonzero(block.codes)
-    columns, alive = [block.langs[starts], codes[starts]], np.ones(len(starts), bool)
-    for k in range(1, max_words):
-        alive &= goes_on[starts + k - 1]
-        columns.append(np.where(alive, codes[starts + k], 0))
-    rows = np.stack(columns, 1)
-    several = rows[:, 2] > 0 if max_words > 1 else np.zeros(len(rows), bool)
-    alone, times = np.unique(rows[~several, 0] * len(block.words) + rows[~several, 1], return_counts=True)
-    lang, word = np.divmod(alone, len(block.words))
-    found = [(int(a), block.words[b]) for a, b in zip(lang, word)]
-
-    rows = rows[several]
-    if len(rows):
+    several = goes_on[starts] if max_words > 1 else np.zeros(len(starts), bool)
+
+    lang, code, times, bucket = block.distinct_words(starts[~several])
+    known = _marked(bits, bucket)
+    rare = np.bincount(lang[~known], times[~known], len(block.names)).astype(np.int64)
+    langs = [*lang[known].tolist(), *range(len(block.names))]
+    found = [*(block.words[c] for c in code[known].tolist()), *[b""] * len(block.names)]
+    times = np.concatenate([times[known], rare])
+
+    starts = starts[several]
+    if len(starts):
+        codes = np.append(block.codes, np.zeros(max_words, np.int64))
+        columns, alive = [block.langs[starts], codes[starts]], np.ones(len(starts), bool)
+        for k in range(1, max_words):
+            alive &= goes_on[starts + k - 1]
+            columns.append(np.where(alive, codes[starts + k], 0))
+        rows = np.stack(columns, 1)
         rows = rows[np.lexsort(rows.T)]
         first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(1)))
-        found += [(a, b" ".join([block.words[c] for c in own if c])) for a, *own in rows[first].tolist()]
+        langs += rows[first, 0].tolist()
+        found += [b" ".join([block.words[c] for c in own if c]) for own in rows[first, 1:].tolist()]
         times = np.append(times, np.diff(np.append(first, len(rows))))
     return pd.DataFrame(
-        {"lang": [block.names[a] for a, _ in found], "phrase": [p.decode() for _, p in found], "n": times}
+        {"lang": [block.names[i] for i in langs], "phrase": [p.decode() for p in found], "n": times}
     )
 
 
@@ -191,7 +217,7 @@ def phrase_counts(
     folder = new_run_folder(docs.sparkSession, "phrases")
     read = docs.sparkSession.read
     texts = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    bits = _frequent_pairs(texts, min_count)
+    bits = _frequent_buckets(texts, min_count)
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _blocks(batches):
