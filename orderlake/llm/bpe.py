@@ -2,7 +2,8 @@
 
 A text is split into words by the tokenizer's pattern. Each word starts as single bytes, and
 the adjacent pair with the lowest rank is merged until no pair has a rank. As texts repeat
-their words, every worker merges a distinct word once and looks it up afterwards.
+their words, every worker merges a distinct word once and looks it up afterwards. Decoding looks
+pieces up in a literal array, inside Spark, so that a task needs one Python worker only.
 """
 
 from __future__ import annotations
@@ -11,16 +12,19 @@ import base64
 import heapq
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
 #: How the byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NEVER = 1 << 60
+#: Bytes of merged words that a worker remembers, and documents that it hands back at a time.
+CACHE_BYTES, DOCS_AT_ONCE = 40_000_000, 500
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -95,19 +99,21 @@ def encode(
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        find, known, merged = regex.compile(pattern).findall, table.value, {}
+        find, known, merged, held = regex.compile(pattern).findall, table.value, {}, 0
         for batch in batches:
-            found = []
-            for value in batch:
-                ids: list[int] = []
-                for word in find(value or ""):
-                    if (own := merged.get(word)) is None:
-                        own = merged[word] = merge_word(word.encode("utf-8", "replace"), known)
-                    ids += own
-                found.append(ids)
-                if len(merged) > 300_000:
-                    merged.clear()
-            yield pd.Series(found, dtype=object)
+            for at in range(0, len(batch), DOCS_AT_ONCE):
+                found = []
+                for value in batch.iloc[at : at + DOCS_AT_ONCE]:
+                    ids: list[int] = []
+                    for word in find(value or ""):
+                        if (own := merged.get(word)) is None:
+                            own = merged[word] = merge_word(word.encode("utf-8", "replace"), known)
+                            held += 200 + 5 * len(word)  # about what the entry takes
+                        ids += own
+                    found.append(np.array(ids, np.int32))
+                    if held > CACHE_BYTES:
+                        merged, held = {}, 0
+                yield pd.Series(found, dtype=object)
 
     return docs.withColumn(to, ids_of(F.col(f"`{text}`")))
 
@@ -117,12 +123,13 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids", to: str =
 
     NULL ids give no bytes; an id that the vocabulary lacks is an error.
     """
-    pieces = docs.sparkSession.sparkContext.broadcast({i: piece for piece, i in ranks.items()})
-
-    @F.pandas_udf(BinaryType())
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = pieces.value.__getitem__
-        for batch in batches:
-            yield pd.Series([b"".join(map(piece, v)) if v is not None else b"" for v in batch], dtype=object)
-
-    return docs.withColumn(to, joined(F.col(f"`{ids}`")))
+    pieces = [""] * (max(ranks.values(), default=-1) + 1)
+    for piece, i in ranks.items():
+        pieces[i] = piece.hex()
+    # One string literal, which the planner splits into an array once.
+    table = F.split(F.lit(",".join(pieces)), ",")
+    piece_of = lambda i: F.when(F.get(table, i) != "", F.get(table, i)).otherwise(
+        F.raise_error(F.concat(F.lit("unknown token "), i))
+    )
+    joined = F.unhex(F.array_join(F.transform(F.col(f"`{ids}`"), piece_of), ""))
+    return docs.withColumn(to, F.coalesce(joined, F.lit(b"")))
