@@ -83,7 +83,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
     """The quality model, learned from labels outside the held-out fifth."""
     usable = hash_fold(F.col("doc_id"), 5) != 0
-    return quality_classifier.train_quality(*labelled_texts(docs, labels, "quality", usable))
+    return quality_classifier.train_quality(*labelled_texts(docs, labels, "quality", usable, max_rows=3000))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,9 @@ def labelled_texts(
     """At most ``max_rows`` labelled texts and their labels (0 or 1), for training on the driver.
 
     Rows are drawn by a hash of the key among those where ``usable`` holds, so a rerun draws
-    the same ones. ``max_chars`` bounds what one text adds to the sample. A key with several
-    labels counts with the greatest one.
+    the same ones. Texts are used whole, as a label is about the whole text; those of more than
+    ``max_chars`` characters are left out of the sample. A key with several labels counts with the
+    greatest one, a key with several texts with the first in order.
     """
     drawn = (
         labels.where(usable & F.col(label).isNotNull() & F.col(key).isNotNull())
@@ -39,9 +40,11 @@ def labelled_texts(
     )
     # The sample has a fixed number of rows, so every executor can hold its keys.
     rows = (
-        docs.select(key, F.substring(F.coalesce(F.col(text), F.lit("")), 1, max_chars).alias("__text"))
+        docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("__text"))
+        .where(F.length("__text") <= max_chars)
         .join(F.broadcast(drawn), key)
-        .dropDuplicates([key])
+        .groupBy(key)
+        .agg(F.min("__text").alias("__text"), F.first("__label").alias("__label"))
         .orderBy(key)
         .select("__text", "__label")
         .collect()
@@ -52,7 +55,7 @@ def labelled_texts(
 class WordScores(dict):
     """Scores of words, each computed on first use. ``trim`` bounds the memory held."""
 
-    def __init__(self, score: Callable[[str], float], limit: int = 400_000):
+    def __init__(self, score: Callable[[str], float], limit: int = 200_000):
         super().__init__()
         self.score, self.limit = score, limit
 

@@ -63,24 +63,20 @@ def train_quality(
     dim: int = 8,
     epochs: int = 8,
     rate: float = 0.5,
-    words_per_text: int = 200,
     batch: int = 64,
     seed: int = 7,
 ) -> QualityModel:
-    """Learn the vectors and the softmax layer by stochastic gradient descent (AdaGrad steps).
-
-    Each text takes part with at most ``words_per_text`` words, evenly spaced over the text.
-    """
+    """Learn the vectors and the softmax layer by stochastic gradient descent (AdaGrad steps)."""
     random = np.random.default_rng(seed)
-    features, shares, present = [], [], []
+    features, shares, present, known = [], [], [], {}
     for d, text in enumerate(texts):
         words = words_of(text)
         if not words:
             continue
-        words = words[:: -(-len(words) // words_per_text)]
-        own = [_features(w) for w in words]
-        features.append(np.concatenate(own))
-        shares.append(np.repeat([1 / len(f) / len(words) for f in own], [len(f) for f in own]))
+        own = [known[w] if w in known else known.setdefault(w, _features(w)) for w in words]
+        sizes = np.array([len(f) for f in own])
+        features.append(np.concatenate(own, dtype=np.int32))
+        shares.append(np.repeat(1 / sizes / len(words), sizes).astype(np.float32))
         present.append(d)
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     if not present:
