@@ -108,6 +108,41 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(*parts)
 
 
+def rows_with_reasons(table: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of one table plus ``reasons``, the rules each breaks as ``rule:column``, sorted.
+
+    The rules are those of :func:`constraint_violations`; a key held by several rows is a breach of
+    each of them. Repeated keys and missing parents are found once per value, so the rows only meet
+    short lists of bad values.
+    """
+    df, key = tables[table], PRIMARY_KEYS[table]
+    broken = {f"not_null:{c}": F.col(c).isNull() for t, c in NOT_NULL_COLUMNS if t == table}
+    broken |= {f"length:{c}": F.length(c) > limit for t, c, limit in LENGTH_LIMITS if t == table}
+    bad = {f"primary_key:{key}": (key, duplicate_keys(df, [key]).select(F.col(key).alias("_bad")))}
+    for child, column, parent, parent_key in FOREIGN_KEYS:
+        if child == table:
+            missing = _orphan_counts(df, column, tables[parent], parent_key)
+            bad[f"foreign_key:{column}"] = (column, missing.select(F.col("missing_id").alias("_bad")))
+    joined = df
+    for name, (column, values) in bad.items():
+        marked = values.withColumn(f"_{name}", F.lit(True))
+        joined = joined.join(marked, F.col(column) == F.col("_bad"), "left").drop("_bad")
+        broken[name] = F.col(f"`_{name}`")
+    reasons = F.array_compact(F.array(*(F.when(condition, F.lit(name)) for name, condition in sorted(broken.items()))))
+    return joined.select(*df.columns, reasons.alias("reasons"))
+
+
+def quarantine_entries(table: str, rows: DataFrame) -> DataFrame:
+    """Rows with reasons in one form for all tables: the id, the reasons and all text columns."""
+    texts = [F.coalesce(F.col(f.name), F.lit("")) for f in rows.schema if f.dataType.typeName() == "string"]
+    return rows.select(
+        F.lit(table).alias("table_name"),
+        F.col(PRIMARY_KEYS[table]).cast("long").alias("row_id"),
+        "reasons",
+        F.concat_ws("|", *texts).alias("row_text"),
+    )
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One labelled row count per table, repeated rows included.
 

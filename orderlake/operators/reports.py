@@ -191,30 +191,25 @@ def approx_active_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def approx_order_amount_quantiles(
-    fact: DataFrame, customers: DataFrame, accuracy: int = 20000
-) -> DataFrame:
+def approx_order_amount_quantiles(fact: DataFrame, customers: DataFrame, size: int = 30_000) -> DataFrame:
     """Approximate p50, p90 and p99 of live order amounts per segment.
 
-    Quantiles need every amount, so the fact cannot be pre-aggregated before the join
-    to the customer dimension. A customer holding a large share of all orders makes
-    one join partition large; adaptive execution splits such a partition (skew join)
-    or broadcasts the dimension when it measures it small. The per-segment sketches are
-    then merged map-side like any partial aggregate.
+    Amounts are condensed into one sketch per customer before they meet the dimension: each task
+    sends a customer's sketch instead of all orders, however many a shared account has. ``size``
+    bounds a sketch; amounts of up to that many orders are kept exactly.
     """
-    live = fact.where(is_live() & F.col("amount").isNotNull()).select("customer_id", "amount")
-    joined = live.join(customers.select("customer_id", "segment"), "customer_id")
-    q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    return (
-        joined.groupBy("segment")
-        .agg(q.alias("q"))
-        .select(
-            "segment",
-            F.col("q")[0].alias("p50"),
-            F.col("q")[1].alias("p90"),
-            F.col("q")[2].alias("p99"),
-        )
+    sketches = (
+        fact.where(is_live() & F.col("amount").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.kll_sketch_agg_double(F.col("amount").cast("double"), F.lit(size)).alias("amounts"))
+    )
+    merged = (
+        sketches.join(customers.select("customer_id", "segment"), "customer_id")
+        .groupBy("segment")
+        .agg(F.kll_merge_agg_double("amounts", F.lit(size)).alias("amounts"))
     )
+    at = lambda share: F.kll_sketch_get_quantile_double("amounts", F.lit(share))
+    return merged.select("segment", at(0.5).alias("p50"), at(0.9).alias("p90"), at(0.99).alias("p99"))
 
 
 def fact_dates_outside_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -147,6 +147,34 @@ def _constraint_violations() -> str:
     return _with(BASE) + "\n" + "\nUNION ALL\n".join(parts)
 
 
+def _quarantine() -> str:
+    """The rows of each Silver table that break a rule, with all broken rules."""
+    parts = []
+    for table, key in PRIMARY_KEYS.items():
+        rules = {f"not_null:{c}": f"t.{c} IS NULL" for t, c in NOT_NULL_COLUMNS if t == table}
+        rules |= {f"length:{c}": f"length(t.{c}) > {limit}" for t, c, limit in LENGTH_LIMITS if t == table}
+        rules[f"primary_key:{key}"] = (
+            f"t.{key} IN (SELECT {key} FROM s_{_short(table)} GROUP BY {key} HAVING count(*) > 1)"
+        )
+        for child, column, parent, parent_key in FOREIGN_KEYS:
+            if child == table:
+                rules[f"foreign_key:{column}"] = (
+                    f"t.{column} IS NOT NULL AND t.{column} NOT IN (SELECT {parent_key} FROM s_{_short(parent)})"
+                )
+        reasons = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in rules.items())
+        texts = [
+            f"coalesce({f.name}, '')"
+            for f in SOURCE_SCHEMAS[table].fields
+            if isinstance(f.dataType, T.StringType)
+        ]
+        parts.append(
+            f"SELECT '{table}' AS table_name, t.{key} AS row_id, "
+            f"list_sort(list_filter([{reasons}], lambda x: x IS NOT NULL)) AS reasons, "
+            f"{' || chr(124) || '.join(texts) or chr(39) * 2} AS row_text FROM s_{_short(table)} t"
+        )
+    return _with(BASE) + "\nSELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE len(reasons) > 0"
+
+
 def _short(table: str) -> str:
     return "items" if table == "order_items" else table
 
@@ -549,6 +577,7 @@ FROM compared WHERE opens WINDOW w AS (PARTITION BY customer_id ORDER BY updated
     + """ SELECT i.order_item_id, i.order_id, i.product_id, f.customer_id, f.date_key, i.quantity, i.unit_price,
 CAST(i.quantity * i.unit_price AS DECIMAL(38,2)) AS line_amount, f.order_status
 FROM s_items i JOIN fact f ON i.order_id = f.order_id""",
+    "quarantine_silver_rows": _quarantine(),
     "merge_fact_sales": MERGE_BASE + " SELECT * FROM merged",
     "refresh_star": MERGE_BASE
     + """ SELECT 'fact_sales' AS table_name, count(*) AS rows, CAST(0 AS BIGINT) AS duplicate_keys FROM merged
@@ -577,3 +606,52 @@ WHERE m.order_id IS NULL OR b.order_id IS NULL
     "stream_order_status_counts": _with(BASE)
     + " SELECT upper(rtrim(status, ' ')) AS status, count(*) AS orders FROM s_orders GROUP BY upper(rtrim(status, ' '))",
 }
+
+REFERENCE_SQL["stream_fact_sales"] = REFERENCE_SQL["fact_sales"]
+
+REFERENCE_SQL["monthly_revenue_in_aed"] = _with(BASE) + """,
+rates AS (
+  SELECT upper(rtrim(currency, ' ')) AS code, rate_date, arg_max(rate_to_aed, rate_id) AS rate
+  FROM fx_rates GROUP BY ALL),
+live AS (
+  SELECT o.order_date, upper(rtrim(f.currency, ' ')) AS code, f.amount
+  FROM fact f JOIN s_orders o ON f.order_id = o.order_id WHERE f.live),
+rated AS (
+  SELECT l.*, CASE WHEN l.code = 'AED' THEN CAST(1 AS DECIMAL(12,6)) ELSE r.rate END AS rate
+  FROM live l ASOF LEFT JOIN rates r ON l.code = r.code AND l.order_date >= r.rate_date)
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+  CAST(round(sum(amount * rate), 2) AS DECIMAL(38,2)) AS revenue_aed,
+  count(*) FILTER (WHERE amount IS NOT NULL AND rate IS NOT NULL) AS converted_orders,
+  count(*) FILTER (WHERE amount IS NOT NULL AND rate IS NULL) AS unconverted_orders
+FROM rated GROUP BY ALL"""
+
+REFERENCE_SQL["revenue_moved_between_segments"] = _with(BASE) + f""",
+periods AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) = 1 AS is_first
+  FROM ({REFERENCE_SQL["build_customer_history"]}))
+SELECT p.segment AS segment_then, c.segment AS segment_now, count(*) AS orders,
+  CAST(sum(f.amount) AS DECIMAL(20,2)) AS revenue
+FROM fact f JOIN s_orders o ON f.order_id = o.order_id
+LEFT JOIN periods p ON f.customer_id = p.customer_id AND (p.is_first OR o.order_date >= p.valid_from)
+  AND (p.valid_to IS NULL OR o.order_date < p.valid_to)
+LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+WHERE f.live GROUP BY ALL"""
+
+REFERENCE_SQL["order_completion_times"] = _with(BASE) + """,
+seen AS (
+  SELECT order_id, min(created_at) AS placed_at,
+    min(updated_at) FILTER (WHERE upper(rtrim(status, ' ')) = 'COMPLETED') AS completed_at
+  FROM bronze_orders GROUP BY order_id),
+timed AS (
+  SELECT year(placed_at) AS year, month(placed_at) AS month, rtrim(o.status, ' ') AS status,
+    CASE WHEN rtrim(o.status, ' ') = 'COMPLETED' THEN epoch_us(completed_at) - epoch_us(placed_at) END AS took
+  FROM seen JOIN s_orders o ON seen.order_id = o.order_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY took NULLS LAST) AS place,
+    count(took) OVER (PARTITION BY year, month) AS n FROM timed)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, count(*) AS orders,
+  count(*) FILTER (WHERE status = 'COMPLETED') AS completed, count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('COMPLETED', 'CANCELLED')) AS open_orders,
+  CAST(min(took) FILTER (WHERE 100 * place >= 50 * n) AS DOUBLE) / 3600000000 AS median_hours,
+  CAST(min(took) FILTER (WHERE 100 * place >= 90 * n) AS DOUBLE) / 3600000000 AS p90_hours
+FROM ranked GROUP BY ALL"""

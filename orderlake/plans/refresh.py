@@ -5,6 +5,7 @@
 * ``build_star_schema``: first build of the dimensions and the fact as named tables.
 * ``build_customer_history`` / ``build_order_item_fact``: the customer dimension with past
   attributes, and the fact at order-line grain, as named tables.
+* ``quarantine_silver_rows``: Silver split into rows that keep the source's rules and others.
 * ``merge_fact_sales`` / ``refresh_star``: stage the orders that changed within the
   lookback, merge them into the existing fact (three columns updated, new orders
   inserted, nothing deleted), reload the customer dimension and check keys.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import quality as Q
 from orderlake.operators import star as _star
-from orderlake.operators.maintenance import merge_upsert
+from orderlake.operators.maintenance import merge_upsert, union_all
 from orderlake.operators.measures import evaluate_measures
 from orderlake.operators.quality import duplicate_keys
 from orderlake.operators.silver import build_silver
@@ -90,6 +91,25 @@ def build_silver_layer(spark: SparkSession, data_dir: str, out_root: str | None
     return _counts(spark, paths)
 
 
+def quarantine_silver_rows(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Writes the Silver rows that keep all rules apart from those that break one; returns the latter.
+
+    Silver is written once, then each table is split in one pass into the folders
+    ``checked/<table>/outcome=accepted`` and ``outcome=quarantined``. Every row lands in one of them.
+    """
+    root = out_root or new_run_folder(spark, "quarantine")
+    silver = read_silver(spark, write_silver(spark, Warehouse(spark, data_dir).bronze, root, register=False))
+    entries = []
+    for name in silver:
+        path = f"{root}/checked/{name}"
+        outcome = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
+        rows = Q.rows_with_reasons(name, silver).withColumn("outcome", outcome)
+        rows.write.partitionBy("outcome").parquet(path)
+        bad = spark.read.schema(rows.schema).parquet(path).where("outcome = 'quarantined'").drop("outcome")
+        entries.append(Q.quarantine_entries(name, bad))
+    return union_all(*entries)
+
+
 def fact_table(spark: SparkSession, root: str) -> PartitionedTable:
     """The sales fact stored by order month (``date_key`` div 100).
 

@@ -12,9 +12,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.operators import history as H
+from orderlake.operators import quantiles
 from orderlake.operators import reports as R
 from orderlake.operators.measures import evaluate_measures
-from orderlake.operators.star import stage_changes_from_bronze
+from orderlake.operators.star import customer_history, stage_changes_from_bronze
 from orderlake.plans.warehouse import Warehouse
 
 REFRESH_AS_OF = "2026-07-01 00:00:00"
@@ -224,3 +226,21 @@ def split_payment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders paid in several payments: the sum of all against the amount Silver keeps."""
     w = Warehouse(spark, data_dir)
     return R.split_payment_orders(w.bronze["payments"], w.silver["payments"])
+
+
+# -- revenue and orders over time ---------------------------------------------------------------
+def monthly_revenue_in_aed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue in one currency, each amount at the rate of its day."""
+    w = Warehouse(spark, data_dir)
+    return H.monthly_revenue_converted(w.fact, w.table("fx_rates"))
+
+
+def revenue_moved_between_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the segment a customer had when ordering and the one reported today."""
+    w = Warehouse(spark, data_dir)
+    return H.revenue_then_and_now(w.silver["orders"], w.silver["payments"], customer_history(w.bronze["customers"]))
+
+
+def order_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how long orders take to complete and how many are still open."""
+    return quantiles.order_completion_times(Warehouse(spark, data_dir).bronze["orders"])

@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def work_root(spark: SparkSession) -> str:
@@ -83,6 +84,36 @@ def replace_snapshot(df: DataFrame, path: str) -> int:
     return rows
 
 
+def _is_stored(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def replace_partitions(df: DataFrame, path: str, by: str, change: str) -> None:
+    """Replaces those partitions of the table at ``path`` that ``df`` has rows for.
+
+    The table is plain Parquet, partitioned by the column ``by``. ``df`` may read the table: its rows
+    are stored beside it before any partition is swapped. ``change`` names the replacement. One that
+    was cut short is repeated under the same name; it then takes the rows stored the first time, as
+    the table may lack a partition by then.
+    """
+    spark, folder = df.sparkSession, f"{path.rstrip('/')}.changes/{change}"
+    if not _is_stored(spark, f"{folder}/complete"):
+        df.repartition(by).write.mode("overwrite").parquet(f"{folder}/rows")
+        spark.range(1).write.mode("overwrite").parquet(f"{folder}/complete")
+    (
+        spark.read.schema(df.schema)
+        .parquet(f"{folder}/rows")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(by)
+        .parquet(path)
+    )
+
+
 def batch_folder_name(watermark_from: str | _dt.datetime) -> str:
     """Batch folder named after the interval's lower bound, so a retry replaces it."""
     text = str(watermark_from).replace("-", "").replace(":", "").replace(" ", "T")

@@ -42,16 +42,19 @@ SOURCE_FILE = "_source_file"
 DEFAULT_FILES_PER_TRIGGER = 100
 
 
-def read_order_changes(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+def read_changes(
+    spark: SparkSession,
+    landing_dir: str,
+    schema: T.StructType,
+    max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Streaming read of order change files with the declared schema, oldest first.
+    """Streaming read of change files with the declared schema, oldest first.
 
     Each row carries the path of the file it came from, so every micro-batch can check
     its files' own schemas; ``max_files_per_trigger`` bounds how many files that is.
     """
     return (
-        spark.readStream.schema(ORDERS_SCHEMA)
+        spark.readStream.schema(schema)
         .option("latestFirst", "false")
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .parquet(landing_dir)
@@ -59,14 +62,21 @@ def read_order_changes(
     )
 
 
-def _file_problem(spark: SparkSession, path: str) -> str | None:
-    missing, mistyped = schema_problems(spark.read.parquet(path).schema, ORDERS_SCHEMA)
+def read_order_changes(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Streaming read of order change files."""
+    return read_changes(spark, landing_dir, ORDERS_SCHEMA, max_files_per_trigger)
+
+
+def _file_problem(spark: SparkSession, path: str, schema: T.StructType) -> str | None:
+    missing, mistyped = schema_problems(spark.read.parquet(path).schema, schema)
     if missing or mistyped:
         return f"{path}: column '{(missing or mistyped)[0]}' is missing or mistyped"
     return None
 
 
-def check_batch_schema(batch: DataFrame) -> DataFrame:
+def check_batch_schema(batch: DataFrame, schema: T.StructType = ORDERS_SCHEMA) -> DataFrame:
     """Fails when an arrived file lacks a declared column or holds it with another type;
     returns the batch without the file column.
 
@@ -77,9 +87,9 @@ def check_batch_schema(batch: DataFrame) -> DataFrame:
     spark = batch.sparkSession
     files = [r[0] for r in batch.select(SOURCE_FILE).distinct().collect()]
     with ThreadPoolExecutor(max_workers=min(16, max(1, len(files)))) as pool:
-        problems = [p for p in pool.map(lambda f: _file_problem(spark, f), files) if p]
+        problems = [p for p in pool.map(lambda f: _file_problem(spark, f, schema), files) if p]
     if problems:
-        raise SchemaMismatchError(f"order change files: {problems[0]}")
+        raise SchemaMismatchError(f"change files: {problems[0]}")
     return batch.drop(SOURCE_FILE)
 
 

@@ -18,6 +18,7 @@ TABLES = (
     "watermark_control",
     "load_audit",
     "change_feed",
+    "fx_rates",
 )
 
 
