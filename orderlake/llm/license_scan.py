@@ -4,8 +4,9 @@ A template is a notice as a list of words. A text block matches when it holds at
 given share of the template's distinct words. To find every such block without comparing all
 blocks with all templates, the template words are ordered from the rarest in the corpus to
 the most common. A block that reaches the threshold must hold one of the first few, so only
-blocks around those words are looked at, and counting stops as soon as the words left cannot
-reach the threshold any more.
+blocks around those words are looked at, blocks with too few words are passed over, and counting
+stops as soon as the words left cannot reach the threshold any more. As licences share most of their
+words, a notice can also name phrases of which the block must hold one.
 """
 
 from __future__ import annotations
@@ -38,11 +39,15 @@ _LOWER = str.maketrans(ASCII_UPPER, ASCII_UPPER.lower())
 
 @dataclass(frozen=True)
 class Template:
-    """A notice to find. ``exact`` ones count only where their words stand consecutively."""
+    """A notice to find. ``exact`` ones count only where their words stand consecutively.
+
+    Of the phrases in ``needs``, which tell the licence from others, one must stand in the block.
+    """
 
     label: str
     text: str
     exact: bool = False
+    needs: tuple[str, ...] = ()
 
 
 #: Phrases that name a licence outright.
@@ -54,7 +59,9 @@ PHRASES = (
 
 #: Opening or naming sentences of common licences, matched by the words they share.
 NOTICES = (
-    Template("gpl", "gnu general public license"),
+    Template("gpl", "gnu general public license", needs=("gnu general public",)),
+    Template("lgpl", "gnu lesser general public license", needs=("lesser general public",)),
+    Template("agpl", "gnu affero general public license", needs=("affero general public",)),
     Template(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this "
@@ -64,14 +71,23 @@ NOTICES = (
         "apache-2",
         "you may not use this file except in compliance with the license you may obtain a copy "
         "of the license at http www apache org licenses license 2 0",
+        needs=("apache org licenses license 2",),
     ),
     Template(
         "bsd",
         "redistribution and use in source and binary forms with or without modification are "
         "permitted provided that the following conditions are met",
     ),
-    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
-    Template("cc-by-sa", "creative commons attribution sharealike license"),
+    Template(
+        "mpl-2",
+        "subject to the terms of the mozilla public license v 2 0",
+        needs=("mozilla public license v 2", "mozilla public license version 2"),
+    ),
+    Template(
+        "cc-by-sa",
+        "creative commons attribution sharealike license",
+        needs=("attribution sharealike", "attribution share alike"),
+    ),
 )
 
 PLACES = StructType().add("n_words", LongType()).add(
@@ -103,14 +119,17 @@ class TemplateJoin:
                 raise ValueError(f"template {template.label} has no words")
             ranked = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
             needed = len(ranked) if template.exact else math.ceil(threshold * len(ranked) - 1e-9)
-            self.entries.append((words, ranked, needed))
+            needs = [f" {' '.join(words_of(phrase))} " for phrase in template.needs]
+            self.entries.append((words, ranked, needed, needs))
             for word in ranked[: len(ranked) - needed + 1]:
                 self.by_rare_word[word].append(k)
         self.vocabulary = {w for words, *_ in self.entries for w in words}
 
     def _share(self, k: int, at: dict[str, list[int]], start: int, end: int) -> float:
         """The share of template words in the block, or 0 when it is below the threshold."""
-        _, ranked, needed = self.entries[k]
+        _, ranked, needed, _ = self.entries[k]
+        if end - start < needed:
+            return 0.0
         found = 0
         for seen, word in enumerate(ranked):
             if found + len(ranked) - seen < needed:
@@ -139,10 +158,12 @@ class TemplateJoin:
                     blocks.update({(k, i // step * step), (k, max(0, i // step - 1) * step)})
         found = {}
         for k, start in blocks:
-            template, (phrase, ranked, _) = self.templates[k], self.entries[k]
+            template, (phrase, ranked, _, needs) = self.templates[k], self.entries[k]
             end = min(len(words), start + 2 * len(phrase))
             if not (share := self._share(k, at, start, end)):
                 continue
+            if needs and not any(p in f" {' '.join(words[start:end])} " for p in needs):
+                continue
             if not template.exact:
                 found[template.label, start, end - start, False] = share
                 continue
