@@ -2,21 +2,23 @@
 
 Texts and items become templates: numbers, mid-sentence names and units turn into typed
 placeholders. As names are known by their capital letter, every text with names is also matched with
-the names left as words, so that copies are found whatever their case. Windows of template words are matched by hash. Matches that line up (same distance
-between the place in the text and the place in the item) form one alignment, which counts if it
-covers enough of the item and if each value of the item was replaced by one and the same value.
-Everything runs as SQL functions, joins and aggregates.
+the names left as words, so that copies are found whatever their case. Windows of template words are
+matched by hash alone; the values behind the placeholders are looked up for the matches only. Matches
+that line up (same distance between the place in the text and the place in the item) form one
+alignment, which counts if it covers enough of the item and if each value of the item was replaced by
+one and the same value. Everything runs as SQL functions, joins and aggregates.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.columns import let
+from orderlake.sources.sinks import stored
 
 UNITS = tuple(
     "mm cm m km g kg mg l ml s ms min h hr hrs kb mb gb tb hz khz mhz ghz w kw v kv usd eur gbp "
@@ -29,11 +31,6 @@ NAME = "\x01"
 #: What stands between words.
 BETWEEN = rf"(?:[^\p{{L}}\p{{N}}{NAME}.,:/]|[.,:/](?!\p{{N}})|(?<!\p{{N}})[.,:/])+"
 
-#: Up to this number, the hashes of the item windows are part of the query, so that other windows
-#: are dropped where they arise. With more, all windows take part in a shuffled join.
-LITERAL_WINDOWS = 20_000
-
-
 def _words(text: Column) -> Column:
     """Lower-cased words. Marked names and numbers with separators, such as 1,204.50, are one word."""
     return F.filter(F.split(F.lower(text), BETWEEN), lambda w: w != "")
@@ -70,53 +67,48 @@ def _kind(word: Column, before: Column) -> Column:
     )
 
 
-def _windows(rows: DataFrame, text: str, size: int, wanted: Sequence[int] | None = None) -> DataFrame:
-    """``rows`` without the text, one for each window of ``size`` template words.
+def _template_kind(i: Column, w: Column) -> Column:
+    return _kind(w, F.get("__words", i - 1))
+
 
-    Texts with names have windows of both forms (see ``_forms``), told apart by ``named``. ``at`` is
-    the window's first word (from 0), ``hash`` stands for its form and template, ``slots`` holds
-    kind and value of its placeholders (NULL for other words), and ``n_words`` is the text's
-    length, parts of names and numbers counted. With ``wanted``, only windows with one of these hashes are kept.
+def _windows(sizes: Sequence[int]) -> Column:
+    """Every window of ``__words`` with one of these numbers of words: ``at``, ``size`` and ``hash``.
+
+    ``at`` is the first word (from 0), and ``hash`` stands for the window's form and template.
     """
-    words = F.col("__words")
-    kind = lambda w, i: _kind(w, F.get(words, i - 1))
+    template = F.transform("__words", lambda w, i: F.xxhash64(F.coalesce(_template_kind(i, w), w)))
+    window = lambda t, i, size: F.struct(
+        (i - 1).alias("at"), F.lit(size).alias("size"), F.xxhash64(F.slice(t, i, size), "__named").alias("hash")
+    )
+    none = F.array().cast("array<struct<at:int,size:int,hash:bigint>>")
+    of_size = lambda t, size: F.when(
+        F.size(t) >= size, F.transform(F.sequence(F.lit(1), F.size(t) - size + 1), lambda i: window(t, i, size))
+    ).otherwise(none)
+    return let(template, lambda t: F.concat(*(of_size(t, size) for size in sizes)))
+
+
+def _with_slots(windows: Column) -> Column:
+    """``windows`` plus ``slots``: kind and value of each placeholder, NULL for other words."""
     typed = F.transform(
-        words,
+        "__words",
         lambda w, i: let(
-            kind(w, i), lambda k: F.when(k.isNotNull(), F.struct(k.alias("kind"), w.alias("value")))
+            _template_kind(i, w), lambda k: F.when(k.isNotNull(), F.struct(k.alias("kind"), w.alias("value")))
         ),
     )
-    template = F.transform(words, lambda w, i: F.xxhash64(F.coalesce(kind(w, i), w)))
-    hashes = lambda t: F.transform(
-        F.sequence(F.lit(1), F.size(t) - size + 1),
-        lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice(t, i, size), "__named").alias("hash")),
-    )
-    found = F.when(F.size(words) >= size, let(template, hashes))
-    if wanted is not None:
-        buckets: list[list[int]] = [[] for _ in range(2 * len(wanted) + 1)]
-        for value in wanted:
-            buckets[value % len(buckets)].append(value)
-        table = F.from_json(F.lit(json.dumps(buckets)), "array<array<bigint>>")
-        found = F.filter(
-            found, lambda x: F.array_contains(F.get(table, F.pmod(x["hash"], F.lit(len(buckets)))), x["hash"])
-        )
-    # Placeholders are looked up only for texts with a window left.
-    with_slots = let(
-        found,
-        lambda left: F.when(
-            F.size(left) > 0,
-            let(
-                typed,
-                lambda t: F.transform(
-                    left, lambda x: F.struct(x["at"], x["hash"], F.slice(t, x["at"] + 1, size).alias("slots"))
-                ),
-            ),
-        ),
-    )
-    kept = [F.col(f"`{c}`") for c in rows.columns if c != text]
-    n_words = F.aggregate(words, F.lit(0), lambda n, w: n + _parts(w))
-    split = rows.select("*", F.inline(_forms(F.col(f"`{text}`"))))
-    return split.select(*kept, F.col("__named").alias("named"), n_words.alias("n_words"), F.inline(with_slots))
+    slots = lambda t, x: F.slice(t, x["at"] + 1, x["size"]).alias("slots")
+    return let(typed, lambda t: F.transform(windows, lambda x: F.struct(x["at"], x["size"], x["hash"], slots(t, x))))
+
+
+def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame:
+    """The windows of all items. An item shorter than a window is one window of its own length."""
+    items = benchmark.select("item_id", F.inline(_forms(F.col("__text"))))
+    n_words = F.aggregate("__words", F.lit(0), lambda n, w: n + _parts(w))
+    size = F.least(F.size("__words"), F.lit(window))
+    parts = [
+        items.where(size == n).select("item_id", n_words.alias("item_words"), F.inline(_with_slots(_windows([n]))))
+        for n in range(min(shortest, window), window + 1)
+    ]
+    return reduce(DataFrame.unionByName, parts).withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
 
 
 def find_leaks(
@@ -128,6 +120,7 @@ def find_leaks(
     item_text: str = "text",
     window: int = 8,
     min_words: int = 13,
+    shortest: int = 5,
 ) -> DataFrame:
     """One row for each document, benchmark item and place where the document holds the item.
 
@@ -135,22 +128,41 @@ def find_leaks(
     word of the document where the item starts or would start, a number counting as one word, and in
     changed copies a name too), ``n_matched`` (its words that were found, each part of a number or
     name counted) and ``verbatim`` (no name, number or unit differs). A place counts from ``min_words``
-    matching words on, or all words of a shorter item. Items of fewer than ``window`` words,
-    a number or name counting as one, are not looked for. NULL texts match nothing; repeated documents each get their rows.
+    matching words on, or all words of a shorter item. Items of fewer than ``window`` words, a number or
+    name counting as one, are found only where they are copied word for word, and those of fewer than
+    ``shortest`` are not looked for: such phrases stand in any text. NULL texts match nothing; repeated
+    documents each get their rows.
     """
-    rows = docs.select(
-        *(F.col(f"`{c}`").alias(f"__c{i}") for i, c in enumerate(carried)),
-        F.col(f"`{text}`").alias("__text"),
-    ).withColumn("__row", F.monotonically_increasing_id())
-    items = _windows(
-        benchmark.select(F.col(f"`{item}`").alias("item_id"), F.col(f"`{item_text}`").alias("__text")),
-        "__text",
-        window,
-    ).select(
-        "item_id", "hash", F.col("at").alias("item_at"), F.col("n_words").alias("item_words"),
-        F.col("slots").alias("item_slots"),
+    items = stored(
+        _item_windows(
+            benchmark.select(F.col(f"`{item}`").alias("item_id"), F.col(f"`{item_text}`").alias("__text")),
+            window,
+            shortest,
+        ),
+        "benchmark-windows",
+    )
+    sizes = [r.size for r in items.select("size").distinct().collect()] or [window]
+    content = F.col(f"`{text}`")
+    hits = stored(
+        docs.select(F.xxhash64(content).alias("__key"), F.inline(_forms(content)))
+        .select("__key", "__named", F.inline(_windows(sizes)))
+        .join(items.select("hash").distinct(), "hash", "left_semi")
+        .groupBy("__key", "__named")
+        .agg(F.collect_set(F.struct("at", "size", "hash")).alias("__hits")),
+        "benchmark-hits",
+    )
+    rows = (
+        docs.select(
+            *(F.col(f"`{c}`").alias(f"__c{i}") for i, c in enumerate(carried)),
+            content.alias("__text"),
+            F.xxhash64(content).alias("__key"),
+            F.monotonically_increasing_id().alias("__row"),
+        )
+        .join(hits.withColumnRenamed("__named", "named"), "__key")
+        .select("*", F.inline(_forms(F.col("__text"))))
+        .where("named = __named")
+        .select("__row", "named", *(f"__c{i}" for i in range(len(carried))), F.inline(_with_slots(F.col("__hits"))))
     )
-    hashes = [r.hash for r in items.select("hash").distinct().limit(LITERAL_WINDOWS + 1).collect()]
     pairs = F.filter(
         F.zip_with(
             "item_slots",
@@ -171,7 +183,7 @@ def find_leaks(
     matched = F.aggregate(
         F.transform(
             places,
-            lambda x, k: F.least(F.lit(window), F.coalesce(F.get(places, k + 1) - x, F.lit(window))),
+            lambda x, k: F.least(F.col("size"), F.coalesce(F.get(places, k + 1) - x, F.col("size"))),
         ),
         F.aggregate(F.array_distinct(F.flatten("__further")), F.lit(0), lambda n, p: n + p["parts"]),
         lambda total, x: total + x,
@@ -179,13 +191,13 @@ def find_leaks(
     distinct = F.array_distinct(F.flatten("__pairs"))
     replaced = F.array_distinct(F.transform(distinct, lambda p: F.struct(p["kind"], p["old"])))
     return (
-        _windows(rows, "__text", window, hashes if len(hashes) <= LITERAL_WINDOWS else None)
-        .join(items, "hash")
+        rows.join(items.drop("size"), "hash")
         .withColumn("first_word", F.col("at") - F.col("item_at"))
         .groupBy("__row", "item_id", "named", "first_word")
         .agg(
             *(F.first(f"__c{i}").alias(f"__c{i}") for i in range(len(carried))),
             F.first("item_words").alias("item_words"),
+            F.first("size").alias("size"),
             F.collect_set("item_at").alias("__places"),
             F.collect_set(pairs).alias("__pairs"),
             F.collect_set(further).alias("__further"),
@@ -196,6 +208,7 @@ def find_leaks(
         .withColumn("verbatim", F.forall("__distinct", lambda p: p["old"] == p["new"]))
         # Unchanged copies are all found with names as words, where the places of words are exact.
         .where("not named or not verbatim")
+        .where(F.col("verbatim") | (F.col("size") == window))
         # A place found in both forms counts once, in the form that covers more of the item.
         .groupBy("__row", "item_id", "first_word")
         .agg(
