@@ -40,14 +40,18 @@ def watermark_interval_gaps(audit: DataFrame) -> DataFrame:
     """Successful incremental loads whose lower bound does not continue the previous one.
 
     ``expected_from`` is the previous successful load's upper bound (the seed mark for
-    the first); ``kind`` is ``overlap`` when the load started earlier, ``gap`` later.
+    the first); ``kind`` is ``overlap`` when the load started earlier, ``gap`` later, and
+    NULL where the previous load noted no upper bound.
     """
     loads = audit.where(
         (F.col("status") == "SUCCESS") & (F.upper(F.trim("load_type")) == "INCREMENTAL")
     )
     previous = Window.partitionBy("object_name").orderBy("start_time", "audit_id")
     with_expected = loads.withColumn(
-        "expected_from", F.coalesce(F.lag("watermark_to").over(previous), ts_lit(SEED_WATERMARK))
+        "expected_from",
+        F.when(F.row_number().over(previous) == 1, ts_lit(SEED_WATERMARK)).otherwise(
+            F.lag("watermark_to").over(previous)
+        ),
     )
     return with_expected.where(~F.col("watermark_from").eqNullSafe(F.col("expected_from"))).select(
         "object_name",

@@ -158,18 +158,25 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def change_counts(
     tables: Mapping[str, DataFrame],
+    keys: Mapping[str, str],
     as_of,
     lookback: _dt.timedelta = _dt.timedelta(minutes=5),
     column: str = "updated_at",
 ) -> DataFrame:
-    """Rows changed at or after ``as_of - lookback`` per table (no upper bound), zeros included."""
+    """Keys changed at or after ``as_of - lookback`` per table (no upper bound), zeros included.
+
+    ``tables`` hold landed versions. The newest version of a key is as recent exactly if any of its
+    versions is, so only recent rows are read and the tables need not be deduplicated.
+    """
     at = as_of if isinstance(as_of, _dt.datetime) else _dt.datetime.fromisoformat(str(as_of))
     cutoff = ts_lit(at - lookback)
     return union_all(
         *[
-            df.agg(F.count_if(F.col(column) >= cutoff).alias("changed_rows")).select(
-                F.lit(name).alias("table_name"), F.col("changed_rows").cast("long")
-            )
+            df.where(F.col(column) >= cutoff)
+            .select(keys[name])
+            .distinct()
+            .agg(F.count(F.lit(1)).alias("changed_rows"))
+            .select(F.lit(name).alias("table_name"), "changed_rows")
             for name, df in tables.items()
         ]
     )

@@ -17,9 +17,8 @@ from orderlake.operators import quality as Q
 from orderlake.operators import reports as R
 from orderlake.operators import security as S
 from orderlake.plans import ingest as I
-from orderlake.plans.warehouse import Warehouse
+from orderlake.plans.warehouse import Tables, Warehouse
 from orderlake.sources.layers import (
-    landed_schemas,
     EmptyInputError,
     SchemaMismatchError,
     bronze_table_name,
@@ -28,7 +27,9 @@ from orderlake.sources.layers import (
     schema_problems,
     table_path,
 )
+from orderlake.sources.schema_log import landed_schemas
 from orderlake.sources.schemas import ENTITIES, SOURCE_SCHEMAS
+from orderlake.sources.sinks import stored
 
 
 # -- security -------------------------------------------------------------------------------
@@ -62,14 +63,20 @@ def publish_secured_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- quality ----------------------------------------------------------------------------------
+def _stored_silver(spark: SparkSession, data_dir: str) -> Tables:
+    """Silver tables, each written once on first use: several checks read the same table."""
+    silver = Warehouse(spark, data_dir).silver
+    return Tables(lambda entity: stored(silver[entity], f"checked-{entity}"))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of the source's not-null, length, key and reference rules in Silver."""
-    return Q.constraint_violations(Warehouse(spark, data_dir).silver)
+    return Q.constraint_violations(_stored_silver(spark, data_dir))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referenced ids without a parent row, with how many child rows name them."""
-    return Q.orphan_references(Warehouse(spark, data_dir).silver)
+    return Q.orphan_references(_stored_silver(spark, data_dir))
 
 
 def duplicate_item_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +97,10 @@ def change_counts(
     lookback=_dt.timedelta(minutes=5),
 ) -> DataFrame:
     """Customers, orders and payments changed in the minutes before ``as_of``."""
-    silver = Warehouse(spark, data_dir).silver
-    return Q.change_counts({k: silver[k] for k in ("customers", "orders", "payments")}, as_of, lookback)
+    bronze = Warehouse(spark, data_dir).bronze
+    # An order has one payment in Silver.
+    keys = {"customers": "customer_id", "orders": "order_id", "payments": "order_id"}
+    return Q.change_counts({name: bronze[name] for name in keys}, keys, as_of, lookback)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +126,9 @@ def validate_source_schema(spark: SparkSession, data_dir: str, fail: bool = Fals
     rows = []
     for entity in ENTITIES:
         name = bronze_table_name(entity)
-        found = [
-            schema_problems(schema, SOURCE_SCHEMAS[entity])
-            for schema in landed_schemas(spark.read.parquet(table_path(data_dir, name)))
-        ]
+        path = table_path(data_dir, name)
+        landed = landed_schemas(spark.read.parquet(path), path)
+        found = [schema_problems(schema, SOURCE_SCHEMAS[entity]) for schema in landed]
         missing, mistyped = (sorted({c for problems in found for c in problems[k]}) for k in (0, 1))
         rows.append((name, missing, mistyped, not missing and not mistyped))
         if fail and (missing or mistyped):

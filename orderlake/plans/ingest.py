@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import ts_lit
 from orderlake.sources.control import ControlTables, reserve_commit_seqs, utc_now
+from orderlake.sources.schema_log import log_batch
 from orderlake.sources.schemas import SEED_WATERMARK
 from orderlake.sources.sinks import batch_folder_name, replace_snapshot, write_counted
 
@@ -171,6 +172,7 @@ class Ingestion:
                 lo = mark["last_watermark"] if mark is not None else _as_datetime(SEED_WATERMARK)
                 path = f"{self.target(obj)}/{batch_folder_name(lo)}"
                 rows_read = write_counted(extract_incremental(source, obj.watermark_column, lo, hi), path)
+                log_batch(self.spark, self.target(obj), path)
             elif obj.load_type == FULL:
                 path = self.target(obj)
                 rows_read = replace_snapshot(extract_full(source), path)

@@ -459,7 +459,7 @@ FROM totals t JOIN latest l ON t.object_name = l.object_name
 LEFT JOIN latest_ok k ON t.object_name = k.object_name""",
     "watermark_interval_gaps": f"""SELECT object_name, audit_id, watermark_from, expected_from,
   CASE WHEN watermark_from < expected_from THEN 'overlap' WHEN watermark_from > expected_from THEN 'gap' END AS kind
-FROM (SELECT *, coalesce(lag(watermark_to) OVER (PARTITION BY object_name ORDER BY start_time, audit_id), {SEED})
+FROM (SELECT *, lag(watermark_to, 1, {SEED}) OVER (PARTITION BY object_name ORDER BY start_time, audit_id)
                 AS expected_from
       FROM load_audit WHERE status = 'SUCCESS' AND upper(trim(load_type)) = 'INCREMENTAL')
 WHERE watermark_from IS DISTINCT FROM expected_from""",

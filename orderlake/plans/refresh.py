@@ -13,20 +13,20 @@
 * ``end_to_end_refresh``: ingest, rebuild Silver, refresh the star, report KPIs.
 * ``refresh_drift``: orders the incremental refresh leaves different from a rebuild.
 
-Jobs write under a fresh run folder below the shared work root unless given one. The
-fact is rewritten from itself, so it is stored by order month as a partitioned,
-versioned table: a merge writes new folders for the months it touches only, and the
-manifest records them after the write succeeded, so a failed merge leaves the previous
-fact untouched.
+Jobs write under a fresh run folder below the shared work root unless given one. The fact is the
+table ``fact_sales``, partitioned by order month. A merge reads and replaces only the months it
+touches, and stores their new rows before it replaces any.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.operators import quality as Q
 from orderlake.operators import star as _star
@@ -39,14 +39,23 @@ from orderlake.plans.ingest import Ingestion, SourceObject
 from orderlake.plans.warehouse import Warehouse
 from orderlake.sources.control import ControlTables, utc_now
 from orderlake.sources.layers import read_declared, table_path
-from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.schemas import FACT_SALES_SCHEMA, SOURCE_SCHEMAS
-from orderlake.sources.sinks import create_table_as, new_run_folder, overwrite_snapshot, publish, stored
+from orderlake.sources.sinks import (
+    create_table_as,
+    new_run_folder,
+    publish,
+    read_or_empty,
+    read_snapshot,
+    replace_partitions,
+    replace_snapshot,
+    stored,
+)
 
 FACT_UPDATE_COLUMNS = ("amount", "order_status", "payment_status")
 REFRESH_AS_OF = "2026-07-01 00:00:00"
 EARLIER_FACT_UNTIL = "2026-06-29 00:00:00"
 ONE_DAY = _dt.timedelta(days=1)
+FACT_BY_MONTH = T.StructType([*FACT_SALES_SCHEMA.fields, T.StructField("order_month", T.LongType())])
 
 
 class DuplicateOrdersError(RuntimeError):
@@ -61,13 +70,15 @@ def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def write_silver(
     spark: SparkSession, bronze: dict[str, DataFrame], root: str, register: bool = True
 ) -> dict[str, str]:
-    """Writes the five Silver datasets under ``root`` (overwriting) and registers them
-    as ``silver_<entity>``. The writes run concurrently; each is its own Spark job."""
+    """Writes the five Silver datasets under ``root`` and registers them as ``silver_<entity>``.
+
+    Each replaces an earlier one once it is complete. The writes run concurrently; each is its own
+    Spark job."""
     silver = build_silver(bronze)
     paths = {name: f"{root.rstrip('/')}/silver/{name}" for name in silver}
 
     def write(name: str) -> None:
-        overwrite_snapshot(silver[name], paths[name])
+        replace_snapshot(silver[name], paths[name])
 
     with ThreadPoolExecutor(max_workers=len(silver)) as pool:
         list(pool.map(write, silver))
@@ -78,7 +89,7 @@ def write_silver(
 
 
 def read_silver(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+    return {name: read_snapshot(spark, path) for name, path in paths.items()}
 
 
 def build_silver_layer(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -110,55 +121,47 @@ def quarantine_silver_rows(spark: SparkSession, data_dir: str, out_root: str | N
     return union_all(*entries)
 
 
-def fact_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The sales fact stored by order month (``date_key`` div 100).
-
-    A merge rewrites only the months that hold orders it changes or inserts; the other
-    months keep the folders of the version that last wrote them.
-    """
-    return PartitionedTable(spark, root, FACT_SALES_SCHEMA, order_month)
-
-
 def order_month(date_key: str = "date_key"):
     """``yyyyMM`` of a ``yyyyMMdd`` key; -1 for a missing key."""
     return F.coalesce(F.floor(F.col(date_key) / F.lit(100)), F.lit(-1)).cast("long")
 
 
+def create_fact(fact: DataFrame, path: str) -> DataFrame:
+    """Creates the table ``fact_sales`` at ``path``, partitioned by order month."""
+    by_month = fact.withColumn("order_month", order_month())
+    return create_table_as(by_month, "fact_sales", path, partition_by="order_month").drop("order_month")
+
+
 def write_star(
     spark: SparkSession,
     silver: dict[str, DataFrame],
     root: str,
     calendar_start: str = _star.DEFAULT_CALENDAR_START,
     calendar_days: int = _star.DEFAULT_CALENDAR_DAYS,
-) -> tuple[dict[str, str], PartitionedTable]:
-    """Writes ``dim_customer``, ``dim_product`` and ``dim_date`` as named tables under
-    ``root`` and the fact as the first version of its month-partitioned table."""
-    tables = {
+) -> dict[str, DataFrame]:
+    """Writes ``dim_customer``, ``dim_product``, ``dim_date`` and ``fact_sales`` as named tables
+    under ``root``."""
+    dimensions = {
         "dim_customer": _star.dim_customer(silver["customers"]),
         "dim_product": _star.dim_product(silver["products"]),
         "dim_date": _star.dim_date(spark, calendar_start, calendar_days),
     }
-    paths = {name: f"{root.rstrip('/')}/star/{name}" for name in tables}
+    folder = f"{root.rstrip('/')}/star"
 
-    def write(name: str) -> None:
-        create_table_as(tables[name], name, paths[name])
+    def write(name: str) -> DataFrame:
+        return create_table_as(dimensions[name], name, f"{folder}/{name}")
 
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        list(pool.map(write, tables))
-    table = fact_table(spark, f"{root.rstrip('/')}/star/fact_sales")
-    table.write(_star.fact_sales(silver["orders"], silver["payments"]), table.next_version())
-    table.read().createOrReplaceTempView("fact_sales")
-    return paths, table
+    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+        tables = dict(zip(dimensions, pool.map(write, dimensions)))
+    fact = _star.fact_sales(silver["orders"], silver["payments"])
+    return tables | {"fact_sales": create_fact(fact, f"{folder}/fact_sales")}
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """First build of the star from Silver over the whole input; returns row counts."""
     root = out_root or new_run_folder(spark, "star")
     silver_paths = write_silver(spark, Warehouse(spark, data_dir).bronze, root)
-    paths, fact = write_star(spark, read_silver(spark, silver_paths), root)
-    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
-    tables["fact_sales"] = fact.read()
-    return Q.table_row_counts(tables)
+    return Q.table_row_counts(write_star(spark, read_silver(spark, silver_paths), root))
 
 
 def build_customer_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -176,33 +179,29 @@ def build_order_item_fact(spark: SparkSession, data_dir: str, out_root: str | No
     return create_table_as(lines, "fact_order_items", f"{root}/star/fact_order_items")
 
 
-def merge_into_fact(spark: SparkSession, table: PartitionedTable, staged: DataFrame) -> DataFrame:
-    """Merges staged fact rows into the fact table, rewriting only the touched months.
+def merge_into_fact(spark: SparkSession, path: str, staged: DataFrame) -> DataFrame:
+    """Merges staged fact rows into the table ``fact_sales`` at ``path``; returns the merged fact.
 
-    A staged order that is already in the fact stays in the month it was first loaded
-    in, so matched orders are located with a scan of the fact's key and month columns
-    only; new orders go to their own month. Those months are read, merged (three columns
-    updated, new orders inserted) and written as the table's next version, then the
-    name ``fact_sales`` is pointed at the result. Duplicate staged orders raise before
-    the fact is written. The staged rows are stored first, so that Spark knows how few they
-    are and does not shuffle the fact to join them.
+    A staged order that is already in the fact stays in the month it was first loaded in, so matched
+    orders are located with a scan of the fact's key and month only; new orders go to their own month.
+    Those months are read, merged (three columns updated, new orders inserted) and replaced. Duplicate
+    staged orders raise before the fact is written. The staged rows are stored first, so that Spark
+    knows how few they are and does not shuffle the fact to join them.
     """
     staged = stored(staged, "staged-changes")
-    located = (
-        table.read()
-        .select("order_id", table.part_of().alias("_part"))
-        .join(staged.select("order_id"), "order_id", "left_semi")
-    )
-    placed = staged.join(located, "order_id", "left").select(
-        F.coalesce(F.col("_part"), table.part_of()).alias("_part")
-    )
-    touched = [r[0] for r in placed.distinct().collect()]
-    target = table.read(parts=touched)
-    merged = merge_upsert(target, staged, ["order_id"], FACT_UPDATE_COLUMNS)
-    table.write(merged, table.next_version())
-    current = table.read()
-    current.createOrReplaceTempView("fact_sales")
-    return current
+    fact = read_or_empty(spark, path, FACT_BY_MONTH)
+    located = fact.select("order_id", "order_month").join(staged.select("order_id"), "order_id", "left_semi")
+    placed = staged.join(located, "order_id", "left").select(F.coalesce("order_month", order_month()).alias("month"))
+    months = [row.month for row in placed.distinct().collect()]
+    if months:
+        target = fact.where(F.col("order_month").isin(months)).drop("order_month")
+        merged = merge_upsert(target, staged, ["order_id"], FACT_UPDATE_COLUMNS)
+        replace_partitions(
+            merged.withColumn("order_month", order_month()), path, "order_month", f"merge-{uuid.uuid4().hex}"
+        )
+        spark.catalog.recoverPartitions("fact_sales")
+        spark.catalog.refreshTable("fact_sales")
+    return spark.table("fact_sales").drop("order_month")
 
 
 def merge_fact_sales(
@@ -216,10 +215,9 @@ def merge_fact_sales(
     """Upserts the changes staged at ``as_of`` into the fact as it was built from the
     rows stamped at or before ``earlier_until``; returns the merged fact."""
     root = out_root or new_run_folder(spark, "merge")
-    table = fact_table(spark, f"{root}/star/fact_sales")
-    table.write(Warehouse(spark, data_dir, stamped_until=earlier_until).fact, table.next_version())
-    staged = Warehouse(spark, data_dir).staged_changes(as_of, lookback)
-    return merge_into_fact(spark, table, staged)
+    path = f"{root}/star/fact_sales"
+    create_fact(Warehouse(spark, data_dir, stamped_until=earlier_until).fact, path)
+    return merge_into_fact(spark, path, Warehouse(spark, data_dir).staged_changes(as_of, lookback))
 
 
 def fact_drift(refreshed: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -293,7 +291,8 @@ def refresh_star(
     root = out_root or new_run_folder(spark, "refresh")
     fact = merge_fact_sales(spark, data_dir, earlier_until, as_of, lookback, root)
     dim_path = f"{root}/star/dim_customer"
-    create_table_as(Warehouse(spark, data_dir).dim_customer, "dim_customer", dim_path)
+    customers = stored(Warehouse(spark, data_dir).dim_customer, "dim-customer")
+    create_table_as(customers, "dim_customer", dim_path)
     report = check_star_keys(fact, spark.read.parquet(dim_path))
     rows = report.collect()
     if any(r["table_name"] == "fact_sales" and r["duplicate_keys"] > 0 for r in rows):
@@ -318,11 +317,11 @@ def daily_refresh_replay(
     refreshes are merged as one net change set (see
     :func:`orderlake.operators.star.coalesced_daily_changes`), which rewrites the fact
     once instead of once per day. ``day_by_day=True`` runs every day's staging and merge
-    in turn, writing a fact version per day. Both give the same final fact.
+    in turn. Both give the same final fact.
     """
     root = out_root or new_run_folder(spark, "daily-refresh")
-    table = fact_table(spark, f"{root}/star/fact_sales")
-    table.write(Warehouse(spark, data_dir, stamped_until=initial_until).fact, table.next_version())
+    path = f"{root}/star/fact_sales"
+    current = create_fact(Warehouse(spark, data_dir, stamped_until=initial_until).fact, path)
     bronze = Warehouse(spark, data_dir).bronze
     day = _dt.date.fromisoformat(first_day)
     end = _dt.date.fromisoformat(last_day)
@@ -330,14 +329,13 @@ def daily_refresh_replay(
         first = _dt.datetime.combine(day, _dt.time())
         days = (end - day).days + 1
         changes = _star.coalesced_daily_changes(bronze["orders"], bronze["payments"], first, days, lookback)
-        return merge_into_fact(spark, table, changes)
-    current = table.read()
+        return merge_into_fact(spark, path, changes)
     while day <= end:
         at = _dt.datetime.combine(day, _dt.time())
         staged = _star.stage_changes_from_bronze(
             bronze["orders"], bronze["payments"], at, lookback, stamped_until=at
         )
-        current = merge_into_fact(spark, table, staged)
+        current = merge_into_fact(spark, path, staged)
         day += _dt.timedelta(days=1)
     return current
 
@@ -410,10 +408,10 @@ def end_to_end_refresh(
     silver = read_silver(spark, silver_paths)
 
     def refresh() -> DataFrame:
-        table = fact_table(spark, f"{root}/star/fact_sales")
-        table.write(Warehouse(spark, data_dir, stamped_until=earlier_until).fact, table.next_version())
+        path = f"{root}/star/fact_sales"
+        create_fact(Warehouse(spark, data_dir, stamped_until=earlier_until).fact, path)
         staged = _star.stage_fact_changes(silver["orders"], silver["payments"], as_of, lookback)
-        fact = merge_into_fact(spark, table, staged)
+        fact = merge_into_fact(spark, path, staged)
         create_table_as(_star.dim_customer(silver["customers"]), "dim_customer", f"{root}/star/dim_customer")
         if duplicate_keys(fact, ["order_id"]).limit(1).count():
             raise DuplicateOrdersError("fact_sales holds duplicate order ids after the merge")

@@ -23,6 +23,7 @@ from orderlake.sources.schemas import (
     SOURCE_CONFIG_SCHEMA,
     WATERMARK_SCHEMA,
 )
+from orderlake.sources.sinks import read_snapshot
 
 
 class Tables(Mapping):
@@ -91,7 +92,7 @@ class Warehouse:
     @cached_property
     def silver(self) -> Tables:
         if self.silver_root is not None:
-            return Tables(lambda entity: self.spark.read.parquet(f"{self.silver_root}/silver/{entity}"))
+            return Tables(lambda entity: read_snapshot(self.spark, f"{self.silver_root}/silver/{entity}"))
         return Tables(lambda entity: _silver.SILVER_BUILDERS[entity](self.bronze[entity]))
 
     # -- star -------------------------------------------------------------------------------

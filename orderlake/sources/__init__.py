@@ -7,7 +7,6 @@ from orderlake.sources.layers import (
     MissingInputError,
     SchemaMismatchError,
     open_input,
-    read_all_bronze,
     read_bronze,
     read_declared,
     read_table,
@@ -17,7 +16,6 @@ from orderlake.sources.layers import (
     schema_problems,
     table_path,
 )
-from orderlake.sources.partitioned import PartitionedTable
 from orderlake.sources.schemas import ENTITIES, PRIMARY_KEYS, SOURCE_SCHEMAS
 from orderlake.sources.sinks import (
     append_batch,
@@ -38,7 +36,6 @@ __all__ = [
     "EmptyInputError",
     "MissingInputError",
     "PRIMARY_KEYS",
-    "PartitionedTable",
     "SOURCE_SCHEMAS",
     "SchemaMismatchError",
     "append_batch",
@@ -49,7 +46,6 @@ __all__ = [
     "new_run_folder",
     "overwrite_snapshot",
     "publish",
-    "read_all_bronze",
     "read_bronze",
     "read_declared",
     "read_source",

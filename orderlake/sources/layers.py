@@ -7,13 +7,12 @@ presence of rows first and raise an error that names the column or the path.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from orderlake.sources.schema_log import landed_schemas
 from orderlake.sources.schemas import SOURCE_SCHEMAS, same_type
 
 
@@ -62,24 +61,6 @@ def require_schema(actual: T.StructType, declared: T.StructType, what: str = "in
         raise SchemaMismatchError(f"{what}: column '{mistyped[0]}' has the wrong type")
 
 
-def landed_schemas(df: DataFrame) -> list[T.StructType]:
-    """The schema of every landed batch of a Parquet table.
-
-    One write has one schema, so one file of each folder is looked at (its footer only). A later
-    batch with a renamed column would otherwise be read as NULLs.
-    """
-    one_of_each = {path.rpartition("/")[0]: path for path in sorted(df.inputFiles())}
-    if len(one_of_each) < 2:
-        return [df.schema]
-    read = df.sparkSession.read
-    with ThreadPoolExecutor(8) as pool:
-        found = list(pool.map(lambda path: read.parquet(path).schema, one_of_each.values()))
-    # Columns taken from folder names are not in the files.
-    own = {f.name for schema in found for f in schema.fields}
-    folders = [f for f in df.schema.fields if f.name not in own]
-    return [T.StructType([*schema.fields, *folders]) for schema in found]
-
-
 def _open(spark: SparkSession, path: str, **options: str) -> DataFrame:
     try:
         return spark.read.options(**options).parquet(path)
@@ -113,13 +94,13 @@ def read_declared(
     require_rows: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Reads ``path`` after checking its file schema against ``declared``.
+    """Reads ``path`` after checking the schema of everything that landed there against ``declared``.
 
     The result has exactly the declared columns in declared order, so downstream code
     never sees extra columns. Projection and filters still reach the Parquet scan.
     """
     df = require_input(spark, path, **options) if require_rows else _open(spark, path, **options)
-    for schema in landed_schemas(df):
+    for schema in landed_schemas(df, path):
         require_schema(schema, declared, what or path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
@@ -134,15 +115,6 @@ def read_bronze(
     )
 
 
-def read_all_bronze(
-    spark: SparkSession, root: str, require_rows: bool = False
-) -> dict[str, DataFrame]:
-    return {
-        entity: read_bronze(spark, root, entity, require_rows=require_rows)
-        for entity in SOURCE_SCHEMAS
-    }
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Untyped read of any landed table under ``root`` by name."""
     return _open(spark, table_path(root, name))

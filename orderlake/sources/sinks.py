@@ -1,9 +1,8 @@
-"""Writers for the lake: snapshots, batch folders, versioned tables and named tables.
+"""Writers for the lake: snapshots, batch folders, replaceable partitions and named tables.
 
-Plain Parquet has no transactions, and overwriting a folder that the same plan reads
-destroys it. Tables that are rewritten from themselves (the merged fact, the control
-tables) are therefore written to a fresh version folder and only then published,
-so a failed write leaves the previous version intact.
+Plain Parquet has no transactions, and overwriting a folder that the same plan reads destroys it. What
+is rebuilt from itself is therefore stored beside the table first, and a snapshot is replaced only when
+the new one is complete.
 """
 
 from __future__ import annotations
@@ -84,6 +83,11 @@ def replace_snapshot(df: DataFrame, path: str) -> int:
     return rows
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`replace_snapshot` wrote to ``path``."""
+    return spark.read.parquet(path).drop("snapshot")
+
+
 def _is_stored(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
@@ -92,17 +96,29 @@ def _is_stored(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _change_folder(path: str, change: str) -> str:
+    return f"{path.rstrip('/')}.changes/{change}"
+
+
+def change_is_stored(spark: SparkSession, path: str, change: str) -> bool:
+    """Whether :func:`replace_partitions` has stored all rows of the named change.
+
+    Until then the table at ``path`` is as it was before the change.
+    """
+    return _is_stored(spark, f"{_change_folder(path, change)}/complete")
+
+
 def replace_partitions(df: DataFrame, path: str, by: str, change: str) -> None:
     """Replaces those partitions of the table at ``path`` that ``df`` has rows for.
 
     The table is plain Parquet, partitioned by the column ``by``. ``df`` may read the table: its rows
     are stored beside it before any partition is swapped. ``change`` names the replacement. One that
     was cut short is repeated under the same name; it then takes the rows stored the first time, as
-    the table may lack a partition by then.
+    the table may lack a partition by then. Rows are gathered by partition, a large one in several files.
     """
-    spark, folder = df.sparkSession, f"{path.rstrip('/')}.changes/{change}"
-    if not _is_stored(spark, f"{folder}/complete"):
-        df.repartition(by).write.mode("overwrite").parquet(f"{folder}/rows")
+    spark, folder = df.sparkSession, _change_folder(path, change)
+    if not change_is_stored(spark, path, change):
+        df.hint("rebalance", by).write.mode("overwrite").parquet(f"{folder}/rows")
         spark.range(1).write.mode("overwrite").parquet(f"{folder}/complete")
     (
         spark.read.schema(df.schema)
@@ -114,6 +130,14 @@ def replace_partitions(df: DataFrame, path: str, by: str, change: str) -> None:
     )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, without rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def batch_folder_name(watermark_from: str | _dt.datetime) -> str:
     """Batch folder named after the interval's lower bound, so a retry replaces it."""
     text = str(watermark_from).replace("-", "").replace(":", "").replace(" ", "T")
@@ -148,7 +172,7 @@ def write_version(df: DataFrame, table_root: str) -> str:
 
 def publish(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Points the session name ``name`` at the Parquet data under ``path``."""
-    df = spark.read.parquet(path)
+    df = read_snapshot(spark, path)
     df.createOrReplaceTempView(name)
     return df
 
@@ -168,13 +192,19 @@ def create_table_as(
     path: str,
     hash_by: str | None = None,
     buckets: int | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
-    """Builds a named table from a query, optionally hash-bucketed by one column.
+    """Builds a named table from a query, optionally partitioned or hash-bucketed by one column.
 
-    Bucketing by the key of later per-key aggregates lets them skip the shuffle.
+    Bucketing by the key of later per-key aggregates lets them skip the shuffle. Partitions can be
+    replaced one by one later (:func:`replace_partitions`).
     The table is external (its files live at ``path``) and is replaced on rebuild.
     """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if hash_by and buckets:
         writer = writer.bucketBy(buckets, hash_by).sortBy(hash_by)
     writer.saveAsTable(name)

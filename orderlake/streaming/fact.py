@@ -15,11 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from orderlake.functions.columns import date_key
 from orderlake.sources.schemas import SOURCE_SCHEMAS
-from orderlake.sources.sinks import replace_partitions
+from orderlake.sources.sinks import read_or_empty, replace_partitions
 from orderlake.streaming.orders import DEFAULT_FILES_PER_TRIGGER, SOURCE_FILE, check_batch_schema, read_changes
 
 #: What decides which version is the newest, the most important column first, and the rest of the row.
@@ -46,13 +45,6 @@ def sale_changes(
     return streams[0].unionByName(streams[1], allowMissingColumns=True)
 
 
-def _stored_sales(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(table_dir)
-    except AnalysisException:  # nothing has arrived yet
-        return spark.createDataFrame([], schema)
-
-
 def keep_fact_current(
     changes: DataFrame,
     table_dir: str,
@@ -74,7 +66,7 @@ def keep_fact_current(
         arrived = batch.groupBy(part.alias("part"), "order_id").agg(*newest)
         parts = [row.part for row in arrived.select("part").distinct().collect()]
         if parts:
-            before = _stored_sales(spark, table_dir, arrived.schema).where(F.col("part").isin(parts))
+            before = read_or_empty(spark, table_dir, arrived.schema).where(F.col("part").isin(parts))
             merged = before.unionByName(arrived).groupBy("part", "order_id").agg(*newest)
             replace_partitions(merged, table_dir, "part", f"batch={batch_id:012d}")
         batch.unpersist()

@@ -12,9 +12,9 @@ Order change files arrive in a landing folder. Three jobs consume them:
 * ``upsert_silver_orders(..., counts_root=...)`` also maintains the number of orders
   per current status by applying each batch's status moves as deltas.
 
-State versions are written per batch id (``v=<batch id>``) from the previous one and
-published after the write, so a replayed batch recomputes the same version from the
-same inputs. Every batch checks the arrived files against the declared schema first
+The state is plain Parquet in ranges of order ids. A batch stores the new rows of the ranges it
+touches before it replaces them, so a batch that is repeated after a crash ends with the same state.
+The counts are a small table with one version per batch id (``v=<batch id>``). Every batch checks the arrived files against the declared schema first
 and fails the query, naming the column, when one was renamed or retyped.
 """
 
@@ -31,8 +31,9 @@ from pyspark.sql.utils import AnalysisException
 from orderlake.functions.columns import rstrip_spaces
 from orderlake.operators.dedup import latest_per_key
 from orderlake.sources.layers import SchemaMismatchError, schema_problems
-from orderlake.sources.partitioned import PartitionedTable
+from orderlake.sources.schema_log import log_batch
 from orderlake.sources.schemas import SOURCE_SCHEMAS
+from orderlake.sources.sinks import change_is_stored, read_or_empty, replace_partitions
 
 ORDERS_SCHEMA = SOURCE_SCHEMAS["orders"]
 STATUS_COUNTS_SCHEMA = "status string, orders bigint"
@@ -113,7 +114,9 @@ def land_orders(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = check_batch_schema(batch)
-        batch.write.mode("overwrite").parquet(f"{bronze_dir.rstrip('/')}/stream_batch={batch_id:012d}")
+        path = f"{bronze_dir.rstrip('/')}/stream_batch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        log_batch(batch.sparkSession, bronze_dir, path)
 
     writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -153,18 +156,7 @@ def silver_projection(state: DataFrame) -> DataFrame:
 
 
 DEFAULT_BUCKET_WIDTH = 100_000
-
-
-def order_state(spark: SparkSession, root: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> PartitionedTable:
-    """Newest raw version per order, kept in key-range buckets of ``bucket_width`` ids.
-
-    Batch ``k`` reads the state before version ``k`` and writes version ``k`` of the
-    buckets it touches only. Order ids grow over time, so one batch's changes touch few
-    buckets and most of the table is never rewritten.
-    """
-    return PartitionedTable(
-        spark, root, ORDERS_SCHEMA, lambda: F.floor(F.col("order_id") / F.lit(bucket_width)).cast("long")
-    )
+STATE_SCHEMA = T.StructType([*ORDERS_SCHEMA.fields, T.StructField("id_range", T.LongType())])
 
 
 def upsert_silver_orders(
@@ -177,19 +169,21 @@ def upsert_silver_orders(
 ) -> StreamingQuery:
     """Upserts every micro-batch into the newest-version state under ``state_root``.
 
-    Only the key-range buckets a batch touches are read and rewritten. With
+    Only the ranges of ``bucket_width`` ids that a batch touches are read and rewritten. With
     ``counts_root`` it also maintains orders per current status (upper-cased, trailing
     spaces removed, NULL a group of its own) from each batch's status moves.
     """
-    spark = changes.sparkSession
-    state = order_state(spark, state_root, bucket_width)
+    id_range = F.floor(F.col("order_id") / F.lit(bucket_width)).cast("long").alias("id_range")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark, change = batch.sparkSession, f"batch={batch_id:012d}"
         batch = check_batch_schema(batch).select(*ORDERS_SCHEMA.fieldNames()).persist()
-        buckets = state.parts_of(batch)
-        current = state.read(before=batch_id, parts=buckets)
-        new_rows, moves = merge_latest(current, batch)
-        if counts_root is not None:
+        # Ids grow with time, so a batch has few ranges.
+        ranges = [row.id_range for row in batch.select(id_range).distinct().collect()]
+        stored = read_or_empty(spark, state_root, STATE_SCHEMA)
+        new_rows, moves = merge_latest(stored.where(F.col("id_range").isin(ranges)).drop("id_range"), batch)
+        # Once the batch is in the state, its moves can't be told any more; its counts are written by then.
+        if counts_root is not None and not change_is_stored(spark, state_root, change):
             moves = moves.persist()
             counts = _read_version(spark, counts_root, batch_id - 1, STATUS_COUNTS_SCHEMA)
             delta = (
@@ -206,8 +200,8 @@ def upsert_silver_orders(
             )
             updated.write.mode("overwrite").parquet(_version(counts_root, batch_id))
             moves.unpersist()
-        if buckets:
-            state.write(new_rows, batch_id)
+        if ranges:
+            replace_partitions(new_rows.select("*", id_range), state_root, "id_range", change)
         batch.unpersist()
 
     writer = changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
@@ -228,11 +222,9 @@ def latest_version(spark: SparkSession, root: str, schema) -> DataFrame:
     return versions.where(F.col("v") == F.lit(top)).drop("v")
 
 
-def current_silver_orders(
-    spark: SparkSession, state_root: str, bucket_width: int = DEFAULT_BUCKET_WIDTH
-) -> DataFrame:
+def current_silver_orders(spark: SparkSession, state_root: str) -> DataFrame:
     """Silver orders as of the last committed batch of the upsert stream."""
-    return silver_projection(order_state(spark, state_root, bucket_width).read())
+    return silver_projection(read_or_empty(spark, state_root, STATE_SCHEMA))
 
 
 def current_status_counts(spark: SparkSession, counts_root: str) -> DataFrame:

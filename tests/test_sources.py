@@ -106,9 +106,10 @@ def test_capped_update_takes_the_smallest_matching_keys(spark):
 def test_opening_tables_writes_nothing(spark, scratch):
     import os
 
-    from orderlake.plans.refresh import fact_table
+    from orderlake.plans.refresh import FACT_BY_MONTH
+    from orderlake.sources.sinks import read_or_empty
 
-    assert fact_table(spark, f"{scratch}/fact").read().count() == 0
+    assert read_or_empty(spark, f"{scratch}/fact", FACT_BY_MONTH).count() == 0
     control = ControlTables(spark, scratch)
     assert control.watermarks().count() == 0 and control.audit_log().count() == 0
     assert os.listdir(scratch) == []
@@ -127,27 +128,30 @@ def test_changed_since_is_inclusive_over_any_column(spark):
 def test_fact_merge_rewrites_only_touched_months(spark, scratch):
     from decimal import Decimal
 
-    from orderlake.plans.refresh import fact_table, merge_into_fact
+    from orderlake.plans.refresh import create_fact, merge_into_fact
     from orderlake.sources.schemas import FACT_SALES_SCHEMA
 
-    table = fact_table(spark, f"{scratch}/fact")
+    path = f"{scratch}/fact"
+
+    def files_by_month():
+        files = spark.read.parquet(path).inputFiles()
+        return {m: sorted(f for f in files if f"order_month={m}/" in f) for m in (202501, 202502, 202503)}
+
     rows = [(i, i, 20250100 + 1 + i % 3 + (i // 3) * 100, Decimal("1.00"), "AED", "PLACED", "PENDING") for i in range(9)]
-    table.write(spark.createDataFrame(rows, FACT_SALES_SCHEMA), table.next_version())
-    before = dict((r.part, r.path) for r in spark.read.parquet(table.manifest_path).collect())
-    assert sorted(before) == [202501, 202502, 202503]
+    assert create_fact(spark.createDataFrame(rows, FACT_SALES_SCHEMA), path).count() == 9
+    before = files_by_month()
+    assert all(before.values())
     # order 4 lives in February and order 20 is new in March; January is untouched
     staged = spark.createDataFrame(
         [(4, 4, 20250202, Decimal("9.00"), "USD", "COMPLETED", "PAID"), (20, 7, 20250315, None, None, "PLACED", None)],
         FACT_SALES_SCHEMA,
     )
-    merged = {r.order_id: r for r in merge_into_fact(spark, table, staged).collect()}
+    merged = {r.order_id: r for r in merge_into_fact(spark, path, staged).collect()}
     assert len(merged) == 10 and merged[4].amount == Decimal("9.00") and merged[4].currency == "AED"
-    latest = {}
-    for r in sorted(spark.read.parquet(table.manifest_path).collect(), key=lambda r: r.version):
-        latest[r.part] = r.path
-    current = latest
-    assert current[202501] == before[202501]
-    assert current[202502] != before[202502] and current[202503] != before[202503]
+    assert "fact_sales" in [t.name for t in spark.catalog.listTables() if not t.isTemporary]
+    after = files_by_month()
+    assert after[202501] == before[202501]
+    assert after[202502] != before[202502] and after[202503] != before[202503]
 
 
 def test_column_renamed_in_a_later_batch_fails_by_name(spark, scratch):
@@ -161,3 +165,48 @@ def test_column_renamed_in_a_later_batch_fails_by_name(spark, scratch):
     orders.withColumnRenamed("status", "state").write.parquet(f"{table}/batch=2")
     with pytest.raises(SchemaMismatchError, match="status"):
         read_bronze(spark, scratch, "orders")
+
+
+def test_column_renamed_in_a_second_write_to_a_folder_fails_by_name(spark, scratch):
+    from orderlake.sources.layers import SchemaMismatchError, read_bronze
+
+    order = (1, 1, T("2026-01-01 00:00:00"), "PLACED", T("2026-01-01 00:00:00"), T("2026-01-01 00:00:00"))
+    orders = spark.createDataFrame([order], SOURCE_SCHEMAS["orders"])
+    for attempt in range(4):
+        table = f"{scratch}/{attempt}/bronze_orders.parquet"
+        orders.write.parquet(table)
+        orders.withColumnRenamed("status", "state").write.mode("append").parquet(table)
+        for _ in range(2):
+            with pytest.raises(SchemaMismatchError, match="status"):
+                read_bronze(spark, f"{scratch}/{attempt}", "orders")
+
+
+def test_a_file_replaced_under_its_name_is_looked_at_again(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from orderlake.sources.schema_log import landed_schemas
+
+    def names():
+        return sorted(s.fieldNames() for s in landed_schemas(spark.read.parquet(scratch), scratch))
+
+    pq.write_table(pa.table({"a": [1]}), os.path.join(scratch, "one.parquet"))
+    pq.write_table(pa.table({"a": [2]}), os.path.join(scratch, "two.parquet"))
+    assert names() == [["a"]]
+    pq.write_table(pa.table({"renamed": [2]}), os.path.join(scratch, "two.parquet"))
+    assert names() == [["a"], ["renamed"]]
+
+
+def test_logged_batches_are_not_opened_again(spark, scratch, monkeypatch):
+    from orderlake.sources import schema_log
+
+    for batch in range(3):
+        path = f"{scratch}/batch={batch}"
+        spark.range(2).write.parquet(path)
+        schema_log.log_batch(spark, scratch, path)
+    table = spark.read.parquet(scratch)
+    assert table.count() == 6
+    monkeypatch.setattr(schema_log, "ThreadPoolExecutor", None)
+    assert [s.fieldNames() for s in schema_log.landed_schemas(table, scratch)] == [["id", "batch"]]

@@ -44,7 +44,7 @@ def test_upsert_keeps_newest_across_batches_buckets_and_restarts(spark, scratch)
             )
             query.awaitTermination()
     expected = silver_orders(spark.createDataFrame(everything, SOURCE_SCHEMAS["orders"]))
-    got = S.current_silver_orders(spark, state, bucket_width=7)
+    got = S.current_silver_orders(spark, state)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     expected_counts = expected.groupBy(F.upper(F.rtrim("status")).alias("status")).count().collect()
     got_counts = S.current_status_counts(spark, counts).collect()
