@@ -261,7 +261,32 @@ FROM declared d LEFT JOIN actual a ON a.table_name = d.table_name AND a.column_n
 GROUP BY d.table_name"""
 
 
+CHANGE_ROUND_TRIP = f"""WITH c AS {_newest("customers", "bronze_customers")},
+o AS {_newest("orders", "bronze_orders")},
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY updated_at DESC NULLS LAST,
+    order_id DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST, payment_status DESC NULLS LAST) AS rn
+  FROM bronze_payments) WHERE rn = 1),
+added AS (SELECT unnest(range(1, 1 + least(25, (SELECT count(*) FROM c)))) AS n),
+all_orders AS (
+  SELECT order_id, upper(rtrim(status, ' ')) IN ('PLACED', 'CONFIRMED') AS open, false AS is_new FROM o
+  UNION ALL SELECT (SELECT max(order_id) FROM o) + n, true, true FROM added),
+cancelled AS (SELECT order_id FROM all_orders WHERE open ORDER BY order_id LIMIT 5),
+pending AS (
+  SELECT payment_id, false AS is_new FROM p WHERE upper(rtrim(payment_status, ' ')) = 'PENDING'
+  UNION ALL SELECT (SELECT max(payment_id) FROM p) + n, true FROM added),
+settled AS (SELECT *, row_number() OVER (ORDER BY payment_id) AS place FROM pending)
+SELECT * FROM (
+  SELECT 'customers' AS object_name, customer_id AS row_id,
+         CASE WHEN segment = 'Business' THEN 'Leisure' ELSE 'Business' END AS state
+  FROM c ORDER BY customer_id LIMIT 10)
+UNION ALL SELECT 'orders', order_id, CASE WHEN order_id IN (FROM cancelled) THEN 'CANCELLED' ELSE 'PLACED' END
+FROM all_orders WHERE is_new OR order_id IN (FROM cancelled)
+UNION ALL SELECT 'payments', payment_id,
+       CASE WHEN place <= 15 THEN 'PAID' WHEN place <= 18 THEN 'FAILED' ELSE 'PENDING' END
+FROM settled WHERE is_new OR place <= 18"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "change_round_trip": CHANGE_ROUND_TRIP,
     # -- Silver and star -----------------------------------------------------------------
     "silver_customers": _with(BASE) + " SELECT * FROM s_customers",
     "silver_products": _with(BASE) + " SELECT * FROM s_products",

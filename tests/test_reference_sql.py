@@ -11,10 +11,10 @@ import os
 import pytest
 from compare import diff, duck, duck_rows, spark_rows
 
-from orderlake.plans import governance, loading, maintenance, refresh, reports
+from orderlake.plans import changes, governance, loading, maintenance, refresh, reports
 from orderlake.plans.reference_sql import REFERENCE_SQL
 
-MODULES = (reports, governance, maintenance, loading, refresh)
+MODULES = (changes, reports, governance, maintenance, loading, refresh)
 JOBS = {
     name: next(getattr(m, name) for m in MODULES if callable(getattr(m, name, None)))
     for name in REFERENCE_SQL
