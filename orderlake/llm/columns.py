@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def add_struct_fields(df: DataFrame, value: Column, schema: StructType) -> DataF
     return inner.select(*kept, *(F.col("__fields")[name].alias(name) for name in names))
 
 
+def without(columns: Iterable[str], results: Iterable[str]) -> list[str]:
+    """``columns`` but for those that ``results`` will replace, whatever their letter case."""
+    new = {name.lower() for name in results}
+    return [c for c in columns if c.lower() not in new]
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with only A-Z lower-cased, so that no other character changes."""
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import let
+from orderlake.llm.columns import let, without
 from orderlake.sources.sinks import stored
 
 UNITS = tuple(
@@ -131,8 +131,9 @@ def find_leaks(
     matching words on, or all words of a shorter item. Items of fewer than ``window`` words, a number or
     name counting as one, are found only where they are copied word for word, and those of fewer than
     ``shortest`` are not looked for: such phrases stand in any text. NULL texts match nothing; repeated
-    documents each get their rows.
+    documents each get their rows. A carried column with the name of a result column is replaced.
     """
+    carried = without(carried, ("item_id", "first_word", "n_matched", "verbatim"))
     items = stored(
         _item_windows(
             benchmark.select(F.col(f"`{item}`").alias("item_id"), F.col(f"`{item_text}`").alias("__text")),

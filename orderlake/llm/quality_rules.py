@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import computed, let
+from orderlake.llm.columns import computed, let, without
 from orderlake.sources.sinks import new_run_folder
 
 SPACES = "[ \t-\r]+"
@@ -138,6 +138,10 @@ def js_distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.greatest(total(terms), F.lit(0.0)))
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+VERDICTS = ("base_failed", "kept", "char_distance", "word_distance")
+
+
 def judge_quality(
     docs: DataFrame,
     carried: Sequence[str],
@@ -156,8 +160,10 @@ def judge_quality(
     ``base_failed``: under 50 words, or over half of them in such windows. ``char_distance`` and
     ``word_distance`` compare the text with its language's reference; only texts of at least
     ``min_words`` words and ``min_chars`` characters are judged by them. ``kept``: nothing failed.
-    NULL texts count as empty, and NULL languages as a language of their own.
+    NULL texts count as empty, and NULL languages as a language of their own. A carried column with the
+    name of a result column is replaced.
     """
+    carried = without(carried, COUNTS + VERDICTS)
     # Stored once, as the references need every document before the first can be judged.
     folder = new_run_folder(docs.sparkSession, "quality-profile")
     _profile(docs, text, lang, carried).write.parquet(folder)
@@ -189,11 +195,7 @@ def judge_quality(
         )
         .select(
             *(F.col(f"`{c}`") for c in carried),
-            "n_words",
-            "word_chars",
-            "n_symbols",
-            "n_dup_lines",
-            "n_repeat_words",
+            *COUNTS,
             "base_failed",
             (~F.col("base_failed") & ~F.coalesce(long_enough & far, F.lit(False))).alias("kept"),
             "char_distance",
