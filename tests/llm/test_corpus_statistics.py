@@ -142,6 +142,22 @@ def test_passages_match_brute_force(docs, crowded):
     assert {r["rank"] for r in got} == {"old", None}
 
 
+def test_short_passages_between_other_words_are_found(spark):
+    # Made-up passages, hardly longer than a window, that stand between different words each time.
+    rng = random.Random(5)
+    some_words = lambda n: [f"w{rng.randrange(5_000)}" for _ in range(n)]
+    passages = [some_words(rng.randrange(35, 45)) for _ in range(60)]
+    texts = [some_words(rng.randrange(30)) + p + some_words(rng.randrange(30)) for p in passages * 3]
+    texts.append(["é" * 90, "\x00", "x" * 8, "x" * 9, *passages[0], "é" * 91])
+    df = spark.createDataFrame([(i, " \n".join(t)) for i, t in enumerate(texts)], "i long, text string")
+    seen = Counter(tuple(t[k : k + 35]) for t in texts for k in range(len(t) - 34))
+    for r in repeated_passages.remove_passages(df, window=35, chunk_bytes=9_000).collect():
+        words = texts[r.i]
+        gone = {k + j for k in range(len(words) - 34) if seen[tuple(words[k : k + 35])] > 1 for j in range(35)}
+        assert {k for s in r.removed for k in range(s.start, s.end)} == gone
+        assert r.kept == " ".join(w for k, w in enumerate(words) if k not in gone)
+
+
 @pytest.mark.parametrize("window", [1, 6, 7, 16])
 def test_windows_are_counted_in_the_index(window):
     # Few different words, so that windows repeat within and between fragments.
