@@ -13,7 +13,8 @@ Order change files arrive in a landing folder. Three jobs consume them:
   per current status by applying each batch's status moves as deltas.
 
 The state is plain Parquet in ranges of order ids. A batch stores the new rows of the ranges it
-touches before it replaces them, so a batch that is repeated after a crash ends with the same state.
+touches, with each order's status before, and takes counts and state from there, so a batch that is
+repeated after a crash ends with the same state.
 The counts are a small table with one version per batch id (``v=<batch id>``). Every batch checks the arrived files against the declared schema first
 and fails the query, naming the column, when one was renamed or retyped.
 """
@@ -29,11 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from orderlake.functions.columns import rstrip_spaces
-from orderlake.operators.dedup import latest_per_key
 from orderlake.sources.layers import SchemaMismatchError, schema_problems
 from orderlake.sources.schema_log import log_batch
 from orderlake.sources.schemas import SOURCE_SCHEMAS
-from orderlake.sources.sinks import change_is_stored, read_or_empty, replace_partitions
+from orderlake.sources.sinks import read_or_empty, store_change, swap_partitions
 
 ORDERS_SCHEMA = SOURCE_SCHEMAS["orders"]
 STATUS_COUNTS_SCHEMA = "status string, orders bigint"
@@ -123,24 +123,19 @@ def land_orders(
     return writer.start()
 
 
-def merge_latest(state: DataFrame, batch: DataFrame, keys=("order_id",)) -> tuple[DataFrame, DataFrame]:
-    """Newest version per key over ``state`` and ``batch``.
+def merge_latest(state: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
+    """Newest version per key over ``state`` and ``batch``, with ``was``, its status in ``state``.
 
-    Returns the new state and, for every key in the batch, its status before
-    (``old_status``; ``existed`` is NULL for new keys) and after (``new_status``). Rows of
-    keys the batch does not touch are carried over by an anti join against the batch's
-    keys; only touched keys are regrouped.
+    ``was`` is a struct, NULL for keys that ``state`` lacks. Versions are compared as in
+    :func:`~orderlake.operators.dedup.latest_per_key`: by ``updated_at``, then by the remaining columns
+    in table order, NULL lowest. That is a maximum, so versions are condensed before the one shuffle.
     """
-    keys = list(keys)
-    newest = latest_per_key(batch, keys)
-    touched = newest.select(*keys)
-    before = state.join(touched, keys, "left_semi")
-    untouched = state.join(touched, keys, "left_anti")
-    after = latest_per_key(before.unionByName(newest), keys)
-    moves = touched.join(
-        before.select(*keys, F.col("status").alias("old_status"), F.lit(True).alias("existed")), keys, "left"
-    ).join(after.select(*keys, F.col("status").alias("new_status")), keys, "left")
-    return untouched.unionByName(after), moves
+    rest = [c for c in batch.columns if c not in (key, "updated_at")]
+    version = F.struct("updated_at", *rest).alias("version")
+    known = state.select(key, version, F.struct("status").alias("was"))
+    arrived = batch.select(key, version, F.lit(None).cast(known.schema["was"].dataType).alias("was"))
+    newest = known.unionByName(arrived).groupBy(key).agg(F.max("version").alias("version"), F.max("was").alias("was"))
+    return newest.select(*(c if c == key else f"version.{c}" for c in batch.columns), "was")
 
 
 def status_label(c: str):
@@ -173,36 +168,32 @@ def upsert_silver_orders(
     ``counts_root`` it also maintains orders per current status (upper-cased, trailing
     spaces removed, NULL a group of its own) from each batch's status moves.
     """
-    id_range = F.floor(F.col("order_id") / F.lit(bucket_width)).cast("long").alias("id_range")
+    # Orders without an id are kept in the range below 0.
+    id_range = F.coalesce(F.floor(F.col("order_id") / F.lit(bucket_width)).cast("long"), F.lit(-1)).alias("id_range")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark, change = batch.sparkSession, f"batch={batch_id:012d}"
-        batch = check_batch_schema(batch).select(*ORDERS_SCHEMA.fieldNames()).persist()
+        spark = batch.sparkSession
+        batch = check_batch_schema(batch).select(*ORDERS_SCHEMA.fieldNames())
         # Ids grow with time, so a batch has few ranges.
         ranges = [row.id_range for row in batch.select(id_range).distinct().collect()]
-        stored = read_or_empty(spark, state_root, STATE_SCHEMA)
-        new_rows, moves = merge_latest(stored.where(F.col("id_range").isin(ranges)).drop("id_range"), batch)
-        # Once the batch is in the state, its moves can't be told any more; its counts are written by then.
-        if counts_root is not None and not change_is_stored(spark, state_root, change):
-            moves = moves.persist()
+        state = read_or_empty(spark, state_root, STATE_SCHEMA).where(F.col("id_range").isin(ranges))
+        merged = merge_latest(state.drop("id_range"), batch).select("*", id_range)
+        rows = store_change(merged, state_root, "id_range", f"batch={batch_id:012d}")
+        if counts_root is not None:
             counts = _read_version(spark, counts_root, batch_id - 1, STATUS_COUNTS_SCHEMA)
-            delta = (
-                moves.where(F.col("existed"))
-                .select(status_label("old_status").alias("status"), F.lit(-1).alias("d"))
-                .unionByName(moves.select(status_label("new_status").alias("status"), F.lit(1).alias("d")))
-            )
+            before = rows.where(F.col("was").isNotNull()).select(status_label("was.status").alias("status"), F.lit(-1).alias("d"))
+            after = rows.select(status_label("status").alias("status"), F.lit(1).alias("d"))
             updated = (
                 counts.select("status", F.col("orders").alias("d"))
-                .unionByName(delta)
+                .unionByName(before)
+                .unionByName(after)
                 .groupBy("status")
                 .agg(F.sum("d").cast("long").alias("orders"))
                 .where(F.col("orders") != 0)
             )
             updated.write.mode("overwrite").parquet(_version(counts_root, batch_id))
-            moves.unpersist()
         if ranges:
-            replace_partitions(new_rows.select("*", id_range), state_root, "id_range", change)
-        batch.unpersist()
+            swap_partitions(rows.drop("was"), state_root, "id_range")
 
     writer = changes.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -51,6 +51,18 @@ def test_upsert_keeps_newest_across_batches_buckets_and_restarts(spark, scratch)
     assert sorted(((r[0], r[1]) for r in got_counts), key=repr) == sorted(((r[0], r[1]) for r in expected_counts), key=repr)
 
 
+def test_a_batch_is_merged_in_one_shuffle(spark):
+    state = spark.createDataFrame(_rows(0, 2, 12, "PLACED"), SOURCE_SCHEMAS["orders"])
+    batch = spark.createDataFrame(_rows(1, 2, 13, "PAID") + _rows(0, 1, 11, "PAID"), SOURCE_SCHEMAS["orders"])
+    merged = S.merge_latest(state, batch)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.order_id, r.status, r.was and r.was.status) for r in merged.collect()) == [
+        (0, "PLACED", "PLACED"),
+        (1, "PAID", "PLACED"),
+        (2, "PAID", None),
+    ]
+
+
 def test_landing_is_exactly_once_across_restarts(spark, scratch):
     landing, bronze, cp = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/cp"
     everything = []
